@@ -173,6 +173,21 @@ FROM meter_readings WHERE ingested_at > interval_start_ts + INTERVAL 48 HOUR
 """
 
 
+def ingest_readings(spark: SparkSession, csv_path: str, layers: Layers, at, source: str = "csv_ingest") -> DataFrame:
+    """Read a folder of headed readings CSV, stamp source and ingest time, append to bronze.
+
+    The delivery is staged first and the staged copy appended, so the returned
+    rows are exactly the rows appended. A missing or unreadable path raises;
+    no substitute data is ever produced.
+    """
+    delivery = files.stamp_ingest(files.read_readings_csv(spark, csv_path), at, source)
+    staged = os.path.join(layers.root, "_deliveries", os.path.basename(csv_path.rstrip("/")))
+    write_table(delivery, staged)
+    appended = spark.read.parquet(staged)
+    layers.append(appended, "bronze", "consumption_raw")
+    return appended
+
+
 def export_readings_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Write the four reading columns as headed CSV and read them back with the ingest reader."""
     configure(spark)
