@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.columns import SLOT_MICROS, is_number, slot_of_day
 from meterflow.operators.joins import small_side
 from meterflow.operators.refine import grid_readings
+from meterflow.session import shared_root
 
 
 def stuck_meters(latest: DataFrame, min_slots: int = 6) -> DataFrame:
@@ -136,8 +137,20 @@ def reading_gaps(latest: DataFrame) -> DataFrame:
 ALERT_COLUMNS = ["mpan_id", "anomaly_type", "severity", "detector", "first_ts", "last_ts"]
 
 
+def detector_input(latest: DataFrame) -> DataFrame:
+    """Grid readings with only the detector columns, checkpointed once for several detectors.
+
+    The checkpoint is written to the session's shared checkpoint folder, which
+    cuts the dedupe lineage: every detector reads the same materialised rows,
+    and a lost executor recomputes from files rather than from raw deliveries.
+    """
+    shared_root(latest.sparkSession)
+    return grid_readings(latest).select("mpan_id", "interval_start_ts", "kwh").checkpoint()
+
+
 def meter_pattern_alerts(latest: DataFrame, registry: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Typed alerts from every detector at default settings, with the taxonomy's severity."""
+    latest = detector_input(latest)
     day_end = F.expr("INTERVAL 23 HOURS 30 MINUTES")
     first_last = (grid_readings(latest).groupBy(F.col("mpan_id").alias("_fm"))
                   .agg(F.min("interval_start_ts").alias("_first"), F.max("interval_start_ts").alias("_last")))
@@ -169,6 +182,8 @@ def meter_pattern_alerts(latest: DataFrame, registry: DataFrame, taxonomy: DataF
 
 def meter_fault_summary(latest: DataFrame, registry: DataFrame) -> DataFrame:
     """Per registry meter: counts of findings from each detector (zeros and false when none)."""
+    latest = detector_input(latest)
+
     def counts(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy(F.col("mpan_id").alias(f"_{name}_m")).agg(F.count(F.lit(1)).alias(name))
 

@@ -65,17 +65,23 @@ def _uniform(*cols) -> F.Column:
 
 def tree_samples(rows: DataFrame, n: int, trees: int, sample_size: int, seed: int,
                  bound: float | None = None) -> DataFrame:
-    """``min(sample_size, n)`` rows per tree, the smallest per-tree hashes of the pool."""
+    """``min(sample_size, n)`` rows per tree, the smallest per-tree hashes of the pool.
+
+    Each row's key is hashed once; per-tree draws rehash that 64-bit value
+    with the tree number, and only draws under ``bound`` survive the explode.
+    """
+    keyed = rows.withColumn("_k", F.xxhash64(F.lit(seed), *KEY))
     pool_p = min(1.0, POOL_ROWS / max(n, 1))
-    pool = rows.filter(_uniform(F.lit(seed), F.lit(-1), *KEY) < F.lit(pool_p)) if pool_p < 1 else rows
+    pool = keyed.filter(_uniform(F.col("_k"), F.lit(-1)) < F.lit(pool_p)) if pool_p < 1 else keyed
     pool_n = n * pool_p
     if bound is None:
         bound = min(1.0, 4.0 * sample_size / max(pool_n, 1.0) + 1e-9)
-    draws = F.array(*[F.struct(F.lit(t).alias("tree"), _uniform(F.lit(seed), F.lit(t), *KEY).alias("u"))
-                      for t in range(trees)])
-    picked = pool.select(*FEATURES, *KEY, F.explode(F.filter(draws, lambda d: d["u"] < F.lit(bound))).alias("d"))
-    w = Window.partitionBy("d.tree").orderBy("d.u", *KEY)
-    ranked = picked.select(F.col("d.tree").alias("tree"), *FEATURES, F.row_number().over(w).alias("_r"))
+    draws = (pool.select(*FEATURES, "_k", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
+             .withColumn("_u", _uniform(F.col("_k"), F.col("tree"))))
+    if bound < 1.0:
+        draws = draws.filter(F.col("_u") < F.lit(bound))
+    w = Window.partitionBy("tree").orderBy("_u", "_k")
+    ranked = draws.select("tree", *FEATURES, F.row_number().over(w).alias("_r"))
     return ranked.filter(F.col("_r") <= sample_size).drop("_r")
 
 
