@@ -39,13 +39,17 @@ def cluster_readings(spark: SparkSession, latest: DataFrame, path: str, files: i
                         F.max(meter).alias("m1")).first()
     t = _scaled(slot, F.lit(bounds["t0"] or 0), F.lit(bounds["t1"] or 0))
     m = _scaled(meter, F.lit(bounds["m0"] or 0), F.lit(bounds["m1"] or 0))
-    ordered = (latest.withColumn("_z", z_value(t, m)).repartitionByRange(files, "_z")
-               .sortWithinPartitions("_z").drop("_z"))
-    return replace_table(spark, ordered, path)
+
+    def arrange(rows: DataFrame) -> DataFrame:
+        return (rows.withColumn("_z", z_value(t, m)).repartitionByRange(files, "_z")
+                .sortWithinPartitions("_z").drop("_z"))
+
+    return replace_table(spark, latest, path, arrange=arrange)
 
 
 def compact_table(spark: SparkSession, df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> DataFrame:
     """Rewrite rows into balanced files of at most ``rows_per_file`` rows each; rows unchanged."""
     n = df.count()
     files = max(1, math.ceil(n / rows_per_file))
-    return replace_table(spark, df.repartition(files), path, max_records_per_file=rows_per_file)
+    return replace_table(spark, df, path, max_records_per_file=rows_per_file,
+                         arrange=lambda rows: rows.repartition(files))

@@ -11,6 +11,7 @@ in the new rows (dynamic overwrite).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,11 +21,17 @@ def staging_path(path: str) -> str:
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  only_partitions_present: bool = False, max_records_per_file: int | None = None) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` via a staged copy; returns the table read back."""
+                  only_partitions_present: bool = False, max_records_per_file: int | None = None,
+                  arrange: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Replace the Parquet table at ``path`` with ``df`` via a staged copy; returns the table read back.
+
+    ``arrange`` shapes the final files (partitioning and order); it runs on the
+    staged copy, since reading the stage back may pack its files differently.
+    """
     staged = staging_path(path)
     df.write.mode("overwrite").parquet(staged)
-    writer = spark.read.parquet(staged).write.mode("overwrite")
+    final = spark.read.parquet(staged)
+    writer = (arrange(final) if arrange else final).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if only_partitions_present:
