@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.operators import refine
+from meterflow.operators import quality, refine
 from meterflow.plans.sql import EXACT_KWH_SUM, LATEST_READINGS_SQL, UTC_DAY
 from meterflow.session import configure
 from meterflow.sources.tables import readings
@@ -42,3 +42,35 @@ def latest_event_time(spark: SparkSession, tables: str) -> DataFrame:
 
 
 LATEST_EVENT_TIME_SQL = "SELECT max(interval_start_ts) AS max_ts FROM meter_readings"
+
+
+def reading_completeness(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of the day's 48 slots received, per meter and UTC date."""
+    return quality.reading_completeness(latest_readings(spark, tables))
+
+
+READING_COMPLETENESS_SQL = f"""
+SELECT mpan_id, CAST(interval_start_ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS slots,
+       count(*) / 48.0 AS completeness
+FROM ({LATEST_READINGS_SQL})
+WHERE mpan_id IS NOT NULL AND interval_start_ts IS NOT NULL AND epoch_us(interval_start_ts) % 1800000000 = 0
+GROUP BY 1, 2
+"""
+
+
+def delivery_latency(spark: SparkSession, tables: str) -> DataFrame:
+    """Deliveries per collector and UTC delivery date by delay band."""
+    configure(spark)
+    return quality.delivery_latency(readings(spark, tables))
+
+
+DELIVERY_LATENCY_SQL = """
+WITH t AS (SELECT nullif(regexp_extract(source_file, '^(dc[0-9]+)/', 1), '') AS collector,
+                  CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS day,
+                  (epoch_us(ingested_at) - epoch_us(interval_start_ts)) / 3600000000.0 AS d
+           FROM meter_readings WHERE ingested_at IS NOT NULL AND interval_start_ts IS NOT NULL)
+SELECT collector, day, count(*) AS deliveries, count(*) FILTER (WHERE d < 1) AS under_1h,
+       count(*) FILTER (WHERE d >= 1 AND d < 8) AS h1_to_8, count(*) FILTER (WHERE d >= 8 AND d < 48) AS h8_to_48,
+       count(*) FILTER (WHERE d >= 48) AS over_48h
+FROM t GROUP BY 1, 2
+"""
