@@ -43,13 +43,9 @@ def reclassify_anomalies(anomalies: DataFrame) -> DataFrame:
 
 
 def number_anomalies(batch: DataFrame, start: int = 0) -> DataFrame:
-    """Gap-free ids ``an_<start + p>`` in slot, then meter order (NULLs first).
-
-    Numbering runs per slot in parallel; slot offsets come from a table with
-    one row per distinct slot.
-    """
+    """Gap-free ids ``an_<start + p>`` in slot, then meter order (NULLs first)."""
     order = [F.asc_nulls_first(c) for c in NUMBER_ORDER]
-    numbered = gap_free_numbers(batch, "interval_start_ts", order, start)
+    numbered = gap_free_numbers(batch, order, start)
     return numbered.select(F.concat(F.lit("an_"), F.col("_number").cast("string")).alias("anomaly_id"),
                            *[c for c in ANOMALY_COLUMNS if c != "anomaly_id"])
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.session import shared_root
+
 # Largest lookup (rows) that is ever broadcast; anything bigger takes a shuffle join.
 BROADCAST_ROW_LIMIT = 100_000
 
@@ -21,24 +23,26 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return df
 
 
-def gap_free_numbers(df: DataFrame, bucket: Column | str, order: list[Column], start: int | Column = 0,
+def gap_free_numbers(df: DataFrame, order: list[Column], start: int | Column = 0,
                      name: str = "_number") -> DataFrame:
-    """Number rows 0, 1, 2, ... (plus ``start``) in ``order`` without one global sort task.
-
-    ``bucket`` must be monotone in ``order`` (for instance the first sort key or
-    a coarse function of it). Each bucket is numbered by its own window task;
-    bucket offsets come from a running sum over the per-bucket counts, a table
-    with one row per bucket. The result is one unbroken range whatever the
-    partitioning.
+    """Number rows start, start + 1, ... in ``order`` with no single-task sort and no hot partition.
+
+    A global sort range-partitions on the full sort key (so one busy slot or
+    day is split across tasks), each row takes its position inside its sorted
+    partition, and partition offsets come from a table with one row per
+    partition. The sorted, positioned rows are checkpointed to the shared
+    checkpoint folder, so the positions are fixed before they are counted and
+    survive the loss of an executor.
     """
-    b = F.col(bucket) if isinstance(bucket, str) else bucket
-    with_bucket = df.withColumn("_bucket", b)
-    counts = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(F.col("_bucket").alias("_ob"),
-                            F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    ranked = with_bucket.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
+    shared_root(df.sparkSession)
+    ranked = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_mid", 33)
+    local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    counts = ranked.groupBy(part.alias("_p")).agg((F.max(local) + 1).alias("_n"))
+    # One row per partition of the sort: a bounded table, ordered in one task and broadcast.
+    running = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_p", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    numbered = ranked.join(offsets, F.col("_bucket").eqNullSafe(F.col("_ob")), "inner")
-    return (numbered.withColumn(name, (start_col + F.col("_offset") + F.col("_rn") - 1).cast("long"))
-            .drop("_bucket", "_ob", "_offset", "_rn"))
+    numbered = ranked.join(F.broadcast(offsets), part == F.col("_p"), "inner")
+    return (numbered.withColumn(name, (start_col + F.col("_offset") + local).cast("long"))
+            .drop("_mid", "_p", "_offset"))

@@ -15,6 +15,7 @@ from meterflow.functions.columns import (
     exact_kwh_sum,
     is_number,
     masked_meter,
+    on_grid,
     round_half_up,
 )
 
@@ -117,7 +118,8 @@ def half_hourly_series(latest: DataFrame, as_of, hours: int = 24) -> DataFrame:
     slots = latest.sparkSession.range(points).select(
         (start + F.make_dt_interval(F.lit(0), F.lit(0), (F.col("id") * 30).cast("int"))).alias("slot_ts"))
     ts = F.col("interval_start_ts")
-    in_window = latest.filter((ts >= start) & (ts <= t))
+    # Only on-grid slots can equal a series point, so at most `points` groups survive.
+    in_window = latest.filter((ts >= start) & (ts <= t) & on_grid(ts))
     agg = (in_window.groupBy(ts.alias("_ts"))
            .agg(exact_kwh_sum("kwh").alias("total_kwh"), F.count("kwh").alias("_values"),
                 F.count(F.lit(1)).alias("readings")))
