@@ -49,6 +49,11 @@ def meter_token(mpan) -> Column:
     return F.concat(F.lit(MASK_PREFIX), F.substring(F.sha2(_col(mpan), 256), 1, 4))
 
 
+def with_meter_token(df, mpan: str = "mpan_id", name: str = "tokenized_mpan"):
+    """Add the display token of ``mpan`` as ``name``."""
+    return df.withColumn(name, meter_token(mpan))
+
+
 def masked_meter(mpan) -> Column:
     """Keep an id that is already masked, otherwise replace it by its token."""
     c = _col(mpan)
