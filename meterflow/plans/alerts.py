@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.operators import anomalies as ops
@@ -9,7 +11,8 @@ from meterflow.operators import metrics
 from meterflow.plans.common import report_as_of
 from meterflow.plans.readings import latest_readings
 from meterflow.plans.sql import EXACT_KWH_SUM, LATEST_READINGS_SQL
-from meterflow.session import configure
+from meterflow.session import configure, work_dir
+from meterflow.sources.store import replace_table
 from meterflow.sources.tables import anomalies, cases, read_table
 
 AS_OF_SQL = "(SELECT date_trunc('day', max(interval_start_ts) AT TIME ZONE 'UTC') + INTERVAL 1 DAY FROM meter_readings)"
@@ -134,9 +137,10 @@ SELECT e.ts, e.kwh, coalesce(m.n, 0) AS anomalies FROM e LEFT JOIN m ON e.ts = m
 """
 
 
-def shared_anomalies(spark: SparkSession, tables: str) -> DataFrame:
-    """The eight anomaly columns with meter ids masked, for sharing."""
-    return ops.shared_anomalies(_anomalies(spark, tables))
+def shared_anomalies(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """The eight anomaly columns with meter ids masked; overwrites the shared snapshot and reads it back."""
+    path = out or os.path.join(work_dir(spark, "shared"), "gold_anomalies")
+    return replace_table(spark, ops.shared_anomalies(_anomalies(spark, tables)), path)
 
 
 SHARED_ANOMALIES_SQL = f"""
