@@ -195,7 +195,7 @@ def score_frame(features: DataFrame, forest: Forest, keep: list[str]) -> DataFra
 
 @dataclass
 class FitResult:
-    nodes: DataFrame
+    nodes: pd.DataFrame
     forest: Forest
     training_rows: int
     sample_size: int
@@ -222,11 +222,12 @@ def fit_forest(features: DataFrame, trees: int = 100, sample_size: int = 256, se
     if short or samples.select("tree").distinct().count() < trees:
         # A per-tree hash bound left a tree short: redraw exactly from the whole pool.
         samples = tree_samples(rows, n, trees, psi, seed, bound=1.0).cache()
-    nodes = grow_forest(samples, seed, depth).cache()
-    forest = Forest.from_nodes(nodes.toPandas(), psi, depth)
+    # At most trees x 511 rows: the fitted forest is small enough to hold on the driver.
+    node_rows = grow_forest(samples, seed, depth).toPandas()
+    forest = Forest.from_nodes(node_rows, psi, depth)
     scored = score_frame(rows, forest, KEY)
     threshold = scored.agg(F.percentile_approx("anomaly_score", 1.0 - contamination, quantile_accuracy)
                            .alias("t")).first()["t"]
     rows.unpersist()
     samples.unpersist()
-    return FitResult(nodes, forest, n, psi, float(threshold))
+    return FitResult(node_rows, forest, n, psi, float(threshold))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.operators.forest import FitResult, Forest
+from meterflow.operators.forest import NODE_SCHEMA, FitResult, Forest
 from meterflow.sources.store import replace_table
 
 VERSIONS_DDL = ("version INT, trees INT, sample_size INT, contamination DOUBLE, training_rows BIGINT, "
@@ -39,7 +39,8 @@ def save_version(spark: SparkSession, store: str, fit: FitResult, trees: int, co
     old = versions(spark, store)
     latest = old.agg(F.max("version")).first()[0]
     version = 1 if latest is None else int(latest) + 1
-    (fit.nodes.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version")
+    nodes = spark.createDataFrame(fit.nodes, NODE_SCHEMA)
+    (nodes.withColumn("version", F.lit(version)).coalesce(1).write.mode("append").partitionBy("version")
      .parquet(os.path.join(store, "nodes")))
     row = spark.createDataFrame(
         [(version, trees, fit.sample_size, contamination, fit.training_rows, fit.threshold, alias,
