@@ -220,7 +220,8 @@ def report_units(anomalies: DataFrame) -> DataFrame:
     score = F.col("anomaly_score")
     return anomalies.select(
         "anomaly_id",
-        F.when(~F.isnan(score), F.round(score * 100, 0)).cast("int").alias("score_pct"),
+        # Scores carry six decimals: scale them exactly before rounding half up.
+        F.when(~F.isnan(score), F.round(score.cast("decimal(12,6)") * 100, 0)).cast("int").alias("score_pct"),
         round_half_up("kwh", 2).alias("kwh_2dp"),
         round_half_up(F.col("kwh") / 1_000_000, 1).alias("kwh_million"),
         F.date_format("interval_start_ts", "HH:mm").alias("slot_label"))

@@ -64,3 +64,13 @@ def test_exact_sum_rules(spark):
 def test_meter_id_from_household(spark):
     df = spark.createDataFrame([(41000000005,), (-1,)], "h long")
     assert [r[0] for r in df.select(c.meter_id("h")).collect()] == ["2001000000005", "2009999999999"]
+
+
+def test_report_units_round_half_up_exactly(spark):
+    from meterflow.operators.metrics import report_units
+    df = spark.createDataFrame([("a", 0.865, 1.005, dt.datetime(2024, 1, 1, 7, 30, tzinfo=dt.timezone.utc)),
+                                ("b", None, float("nan"), None)],
+                               "anomaly_id string, anomaly_score double, kwh double, interval_start_ts timestamp")
+    rows = {r.anomaly_id: r for r in report_units(df).collect()}
+    assert (rows["a"].score_pct, rows["a"].kwh_2dp, rows["a"].slot_label) == (87, 1.01, "07:30")
+    assert rows["b"].score_pct is None and rows["b"].kwh_2dp != rows["b"].kwh_2dp
