@@ -25,8 +25,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the session can run at once.
+
+    A Parquet file with one large row group is read by one task, which would
+    then also run the whole map-side aggregation. Such input is dealt out
+    round-robin to every core first (not by key, so a hot key is still
+    combined map-side). Large inputs already arrive in many splits and are
+    returned unchanged. Filters and column pruning still reach the scan.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def readings(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "meter_readings")
+    """The delivered readings, the one input that grows with the fleet and its history."""
+    return spread(read_table(spark, root, "meter_readings"))
 
 
 def registry(spark: SparkSession, root: str) -> DataFrame:
