@@ -113,3 +113,22 @@ def test_label_changes_are_flagged(spark, small):
     stored = spark.read.parquet(f"{small}/anomalies.parquet")
     assert out.count() == stored.count()
     assert out.filter("label_changed").count() > 0
+
+
+def test_score_anomalies_quality_and_ids(spark, medium):
+    new = model.score_anomalies(spark, medium)
+    stored = spark.read.parquet(f"{medium}/anomalies.parquet")
+    rows = new.collect()
+    numbers = sorted(int(r.anomaly_id[3:]) for r in rows)
+    top = stored.select(F.regexp_extract("anomaly_id", "^an_([0-9]+)$", 1).alias("n")).filter("n != ''") \
+        .agg(F.max(F.col("n").cast("long"))).first()[0]
+    assert numbers == list(range(top + 1, top + 1 + len(rows)))
+    keys = {(r.mpan_id, r.interval_start_ts) for r in stored.select("mpan_id", "interval_start_ts").collect()}
+    assert not any((r.mpan_id, r.interval_start_ts) in keys for r in rows)
+    latest = readings.dedupe_readings(spark, medium)
+    spikes = latest.filter("kwh >= 8 AND NOT isnan(kwh) AND interval_start_ts IS NOT NULL").collect()
+    fresh = [(r.mpan_id, r.interval_start_ts) for r in spikes if (r.mpan_id, r.interval_start_ts) not in keys]
+    flagged = {(r.mpan_id, r.interval_start_ts) for r in rows}
+    # Spikes already stored are never re-flagged; the rest must be caught.
+    assert sum(k in flagged for k in fresh) >= 0.95 * len(fresh)
+    assert all(r.created_at.year == 2024 and r.created_at.month == 2 for r in rows)
