@@ -54,46 +54,60 @@ def sudden_drops(latest: DataFrame, ratio: float = 0.3, days: int = 7, min_prior
             .select("mpan_id", "day", "day_mean", "baseline_mean", "prior_days"))
 
 
+def cluster_event_meters(latest: DataFrame, registry: DataFrame, factor: float = 2) -> DataFrame:
+    """Valid grid readings of registered, clustered meters, marked high or low against the meter's median.
+
+    The median is a window over the meter's own rows (bounded by its slot
+    count), so the readings are not read twice to join a per-meter table back.
+    """
+    g = grid_readings(latest).filter(is_number("kwh")).select("mpan_id", "interval_start_ts", "kwh")
+    with_median = g.withColumn("_median", F.median("kwh").over(Window.partitionBy("mpan_id")))
+    reg = registry.filter(F.col("cluster").isNotNull()).select(F.col("mpan_id").alias("_rm"), "cluster")
+    j = with_median.join(reg, F.col("mpan_id") == F.col("_rm"), "inner")
+    return j.select("cluster", F.col("interval_start_ts").alias("slot_ts"), "mpan_id",
+                    (F.col("kwh") > factor * F.col("_median")).alias("_high"),
+                    ((F.col("_median") > 0) & (F.col("kwh") < F.col("_median") / factor)).alias("_low"))
+
+
+def _qualifies(affected, reporting, share: float, min_meters: int):
+    return (affected >= min_meters) & (affected >= share * reporting)
+
+
 def cluster_events(latest: DataFrame, registry: DataFrame, factor: float = 2, share: float = 0.5,
                    min_meters: int = 3) -> DataFrame:
     """Slots where at least ``min_meters`` and ``share`` of a cluster's reporting meters spike or drop together.
 
     A meter spikes above ``factor`` x its own median and drops below median / ``factor``;
-    the median is exact per meter (bounded by the meter's slot count).
+    the median is exact per meter.
     """
     marked = cluster_event_meters(latest, registry, factor)
     per_slot = (marked.groupBy("cluster", "slot_ts")
                 .agg(F.count(F.lit(1)).alias("reporting"), F.count_if("_high").alias("high"),
                      F.count_if("_low").alias("low")))
-    rows = []
-    for direction, col in (("spike", "high"), ("drop", "low")):
-        hit = (F.col(col) >= min_meters) & (F.col(col) >= share * F.col("reporting"))
-        rows.append(per_slot.filter(hit).select("cluster", "slot_ts", F.lit(direction).alias("direction"),
-                                                "reporting", F.col(col).alias("affected")))
-    return rows[0].unionByName(rows[1])
-
-
-def cluster_event_meters(latest: DataFrame, registry: DataFrame, factor: float = 2) -> DataFrame:
-    """Valid grid readings of registered, clustered meters with their high/low marks against the meter median."""
-    g = grid_readings(latest).filter(is_number("kwh")).select("mpan_id", "interval_start_ts", "kwh")
-    med = g.groupBy(F.col("mpan_id").alias("_mm")).agg(F.median("kwh").alias("_median"))
-    reg = registry.filter(F.col("cluster").isNotNull()).select(F.col("mpan_id").alias("_rm"), "cluster")
-    j = (g.join(med, F.col("mpan_id") == F.col("_mm"), "inner")
-         .join(reg, F.col("mpan_id") == F.col("_rm"), "inner"))
-    return j.select("cluster", F.col("interval_start_ts").alias("slot_ts"), "mpan_id",
-                    (F.col("kwh") > factor * F.col("_median")).alias("_high"),
-                    ((F.col("_median") > 0) & (F.col("kwh") < F.col("_median") / factor)).alias("_low"))
+    sides = F.array(F.struct(F.lit("spike").alias("direction"), F.col("high").alias("affected")),
+                    F.struct(F.lit("drop").alias("direction"), F.col("low").alias("affected")))
+    both = per_slot.select("cluster", "slot_ts", "reporting", F.explode(sides).alias("e"))
+    return (both.filter(_qualifies(F.col("e.affected"), F.col("reporting"), share, min_meters))
+            .select("cluster", "slot_ts", "e.direction", "reporting", "e.affected"))
 
 
 def cluster_event_hits(latest: DataFrame, registry: DataFrame, factor: float = 2, share: float = 0.5,
                        min_meters: int = 3) -> DataFrame:
-    """One row per affected meter of each cluster event: cluster, slot_ts, direction, mpan_id."""
+    """One row per affected meter of each cluster event: cluster, slot_ts, direction, mpan_id.
+
+    Counts come from a window over each (cluster, slot), a group of one
+    feeder's meters, so no event table is joined back.
+    """
     marked = cluster_event_meters(latest, registry, factor)
-    events = cluster_events(latest, registry, factor, share, min_meters).select(
-        F.col("cluster").alias("_c"), F.col("slot_ts").alias("_s"), "direction")
-    j = marked.join(events, (F.col("cluster") == F.col("_c")) & (F.col("slot_ts") == F.col("_s")), "inner")
-    hit = F.when(F.col("direction") == "spike", F.col("_high")).otherwise(F.col("_low"))
-    return j.filter(hit).select("cluster", "slot_ts", "direction", "mpan_id")
+    w = Window.partitionBy("cluster", "slot_ts")
+    counted = (marked.withColumn("_reporting", F.count(F.lit(1)).over(w))
+               .withColumn("_highs", F.sum(F.col("_high").cast("int")).over(w))
+               .withColumn("_lows", F.sum(F.col("_low").cast("int")).over(w)))
+    spike = F.col("_high") & _qualifies(F.col("_highs"), F.col("_reporting"), share, min_meters)
+    drop = F.col("_low") & _qualifies(F.col("_lows"), F.col("_reporting"), share, min_meters)
+    direction = F.when(spike, "spike").when(drop, "drop")
+    return (counted.withColumn("direction", direction).filter(F.col("direction").isNotNull())
+            .select("cluster", "slot_ts", "direction", "mpan_id"))
 
 
 def meter_drift(latest: DataFrame, per_day: float = 0.02, min_r2: float = 0.9, min_days: int = 7) -> DataFrame:
