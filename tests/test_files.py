@@ -80,3 +80,21 @@ def test_share_refuses_raw_ids_and_unknown_columns(spark, tmp_path):
         share.publish_share(spark, {"gold_consumption_curated": ok.withColumn("x", F.lit(1))}, str(tmp_path / "s3"))
     with pytest.raises(KeyError):
         share.read_share(spark, str(tmp_path / "s1"), "other")
+
+
+def test_run_sql_binds_parameters_and_null(spark):
+    from meterflow.sources.layers import run_sql
+    r = run_sql(spark, "SELECT :n + 1 AS a, :s AS b, :missing IS NULL AS c", {"n": 4, "s": "x", "missing": None}).first()
+    assert (r.a, r.b, r.c) == (5, "x", True)
+
+
+def test_layers_are_idempotent_and_evolve(spark, tmp_path):
+    from meterflow.sources.layers import Layers
+    layers = Layers(spark, "layers_test", str(tmp_path)).create()
+    layers.create()
+    silver = spark.createDataFrame([("m", None, 1.0, "f", None, "k", 7)],
+                                   "mpan_id string, interval_start_ts timestamp, kwh double, source_file string, "
+                                   "ingested_at timestamp, _dedupe_key string, household_id bigint")
+    out = layers.overwrite_evolving(silver, "silver", "consumption_cleaned")
+    assert out.columns[-1] == "household_id" and out.columns[0] == "mpan_id" and out.count() == 1
+    assert spark.table("layers_test_gold.anomalies").count() == 0

@@ -87,3 +87,15 @@ def test_late_rule_is_stateless(spark):
     late = refine.late_readings(rows).collect()
     assert [(r.interval_start_ts.day, r.delay_hours) for r in late] == [(1, 48.5)]
     assert rows.filter(F.col("ingested_at").isNull()).count() == 0
+
+
+def test_late_rule_on_a_stream_matches_batch(spark, tmp_path):
+    folder = str(tmp_path)
+    rows = spark.createDataFrame([r for d in DELIVERIES for r in d], READINGS_DDL)
+    rows.write.parquet(os.path.join(folder, "rows"))
+    stream = spark.readStream.schema(READINGS_DDL).parquet(os.path.join(folder, "rows"))
+    out, ckpt = os.path.join(folder, "late"), os.path.join(folder, "ckpt")
+    (refine.late_readings(stream).writeStream.format("parquet").option("path", out)
+     .option("checkpointLocation", ckpt).trigger(availableNow=True).start().awaitTermination())
+    assert sorted(map(str, spark.read.parquet(out).collect())) == \
+        sorted(map(str, refine.late_readings(rows).collect()))
