@@ -46,3 +46,21 @@ def accuracy_breaches(latest: DataFrame, registry: DataFrame, target: float = 0.
     # Spark turns rank <= k into a per-task group limit before the shuffle.
     ranked = j.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
     return ranked.select("supplier", "day", "accuracy", "rank", "mpan_id", "estimated_kwh")
+
+
+def supplier_estimation_trend(latest: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per supplier and ISO week: energy, energy on estimated reads, their share and its weekly change.
+
+    The week-on-week change is a window over one supplier's weeks, a series
+    bounded by the calendar span.
+    """
+    settled = _settled(latest, registry).withColumn("week_start", F.to_date(F.date_trunc("week", "day")))
+    weekly = (settled.groupBy("supplier", "week_start")
+              .agg(exact_kwh_sum("total_kwh").alias("total_kwh"), exact_kwh_sum("actual_kwh").alias("_actual")))
+    estimated = F.round(F.col("total_kwh") - F.col("_actual"), 4)
+    shares = (weekly.withColumn("estimated_kwh", estimated)
+              .withColumn("estimated_share", F.when(F.col("total_kwh") != 0,
+                                                    F.col("estimated_kwh") / F.col("total_kwh"))))
+    w = Window.partitionBy("supplier").orderBy("week_start")
+    return (shares.withColumn("share_change", F.col("estimated_share") - F.lag("estimated_share").over(w))
+            .select("supplier", "week_start", "total_kwh", "estimated_kwh", "estimated_share", "share_change"))

@@ -167,3 +167,19 @@ r AS (SELECT a.supplier, a.day, a.accuracy, m.mpan_id, m.estimated_kwh,
       WHERE a.accuracy < 0.99 AND m.estimated_kwh > 0)
 SELECT supplier, day, accuracy, rank::INT AS rank, mpan_id, estimated_kwh FROM r WHERE rank <= 5
 """
+
+
+def supplier_estimation_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Weekly share of each supplier's energy settled on estimated reads, and its change on the week before."""
+    return settlement.supplier_estimation_trend(latest_readings(spark, tables), registry(spark, tables))
+
+
+SUPPLIER_ESTIMATION_TREND_SQL = f"""
+WITH w AS (SELECT supplier, CAST(date_trunc('week', day) AS DATE) AS week_start, sum(kwh)::DOUBLE AS total_kwh,
+                  sum(CASE WHEN NOT actual THEN kwh ELSE 0 END)::DOUBLE AS estimated_kwh
+           FROM ({SETTLED_SQL}) GROUP BY 1, 2),
+s AS (SELECT *, CASE WHEN total_kwh <> 0 THEN estimated_kwh / total_kwh END AS estimated_share FROM w)
+SELECT supplier, week_start, total_kwh, estimated_kwh, estimated_share,
+       estimated_share - lag(estimated_share) OVER (PARTITION BY supplier ORDER BY week_start) AS share_change
+FROM s
+"""
