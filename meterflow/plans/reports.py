@@ -11,7 +11,7 @@ from meterflow.plans.sql import EXACT_KWH_SUM, LATEST_READINGS_SQL, UTC_DATE
 from meterflow.session import configure
 from meterflow.sources.tables import readings, registry
 
-# Report date used by the reference statements: midnight after the latest slot.
+# Report date used by the expected-result statements: midnight after the latest slot.
 AS_OF_SQL = "(SELECT date_trunc('day', max(interval_start_ts) AT TIME ZONE 'UTC') + INTERVAL 1 DAY FROM meter_readings)"
 # The slot as a UTC wall-clock timestamp, comparable with AS_OF_SQL.
 TS = "(interval_start_ts AT TIME ZONE 'UTC')"

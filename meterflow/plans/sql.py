@@ -1,4 +1,4 @@
-"""SQL building blocks shared by the reference statements of the jobs (DuckDB dialect)."""
+"""SQL building blocks shared by the expected-result statements of the jobs (DuckDB dialect)."""
 
 # The latest readings: one row per meter and slot, latest delivery winning
 # (ingested_at, then kwh, source_file, household_id; NULL lowest, NaN highest).

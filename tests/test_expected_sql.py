@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement matches it on the small and the odd tables."""
+"""Every job with an expected-result SQL statement matches it on the small and the odd tables."""
 
 import importlib
 import pkgutil
@@ -30,6 +30,6 @@ def test_pairs_found():
 
 @pytest.mark.parametrize("job,sql", PAIRS)
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_job_matches_reference_sql(spark, data_dir, job, sql, scale):
+def test_job_matches_expected_sql(spark, data_dir, job, sql, scale):
     tables = f"{data_dir}/{scale}"
     assert_same_rows(job(spark, tables), tables, sql)

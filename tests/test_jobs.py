@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force computations on the same tables."""
+"""Jobs without expected-result SQL, checked against brute-force computations on the same tables."""
 
 import pytest
 from pyspark.sql import functions as F
