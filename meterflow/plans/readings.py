@@ -11,6 +11,7 @@ from meterflow.sources.tables import readings
 
 
 def latest_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """The latest readings: one row per meter and slot, latest delivery winning (the input of most reports)."""
     configure(spark)
     return refine.dedupe_latest(readings(spark, tables))
 
