@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from meterflow.session import shared_root
 
+#: Latin text in which ``re`` tells letters, digits and white space apart as Unicode properties do.
+PLAIN = re.compile(r"[\t\n\r -~¡-±´-¸º»¿-įı-ſ]*")
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
