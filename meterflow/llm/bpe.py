@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.texts import PLAIN, text_or_empty
+from meterflow.llm.texts import PLAIN, bound_batches, text_or_empty
 
 #: The split pattern of the rank files, and its equal for plain Latin text in the faster ``re``.
 WORDS = regex.compile(
@@ -145,6 +145,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text", name:
     encoding, without special tokens. A missing or empty text has an empty array. Rows are neither
     dropped nor merged.
     """
+    bound_batches(docs.sparkSession)
     with open(rank_file, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
@@ -157,6 +158,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text", name:
 
 def decode_ids(docs: DataFrame, rank_file: str, ids_col: str = "token_ids", name: str = "decoded") -> DataFrame:
     """``docs`` with the bytes that the ids in ``ids_col`` stand for in ``name``. A missing array gives no bytes."""
+    bound_batches(docs.sparkSession)
     with open(rank_file, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 

@@ -15,6 +15,7 @@ from meterflow.llm.bpe import decode_ids, encode_texts
 from meterflow.llm.decontamination import find_leaks
 from meterflow.llm.exact_dedup import exact_duplicates
 from meterflow.llm.license_scan import find_licenses
+from meterflow.llm.repeated_text import remove_repeats
 from meterflow.llm.secret_scan import find_secrets
 from meterflow.llm.simhash import near_duplicates
 from meterflow.llm.texts import read_table, text_or_empty
@@ -59,6 +60,14 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
         .otherwise(F.coalesce(F.array_max("notices.containment"), F.lit(0.0))).alias("score"))
 
 
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses when long strings that stand elsewhere too are removed."""
+    return remove_repeats(read_table(spark, tables_dir, "documents"), length=200).select(
+        "doc_id", "n_bytes",
+        F.expr("aggregate(removed, 0L, (total, s) -> total + s.end - s.start)").alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def byte_bpe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of each document and digests of its ids and of the bytes decoded from them."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")

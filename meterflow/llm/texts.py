@@ -12,6 +12,7 @@ from meterflow.session import shared_root
 
 #: Latin text in which ``re`` tells letters, digits and white space apart as Unicode properties do.
 PLAIN = re.compile(r"[\t\n\r -~¡-±´-¸º»¿-įı-ſ]*")
+BATCH_BYTES = 4 << 20
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -29,6 +30,11 @@ def lower_ascii(text: Column) -> Column:
         F.translate(text, UPPER, UPPER.lower()))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Keep the Arrow batches that Python workers get to a few MB, whatever the length of the texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def stage(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` to a fresh table in the shared folder and read it back.
 
