@@ -256,7 +256,8 @@ def _settle(rows: DataFrame, end: Column) -> tuple[DataFrame, DataFrame]:
     """
     variants = stage(rows.groupBy("key", "around").agg(
         F.count(F.lit(1)).alias("size"), F.min(F.struct("id", "digest", "at")).alias("stands")), "surroundings-sizes")
-    counts = variants.groupBy("key").agg(F.count(F.lit(1)).alias("variants")).filter("variants > 1")
+    counts = stage(variants.groupBy("key").agg(F.count(F.lit(1)).alias("variants")).filter("variants > 1"),
+                   "anchor-sizes")
     known = rows.join(variants.join(counts, "key", "left").filter("size > 1 OR variants > 1"), ["key", "around"])
     spans = known.filter("size > 1").select("id", "digest", F.col("at").alias("start"), end.alias("end"))
     stands = F.struct("id", "digest", "at").eqNullSafe(F.col("stands"))
@@ -266,7 +267,9 @@ def _settle(rows: DataFrame, end: Column) -> tuple[DataFrame, DataFrame]:
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """(id, digest, start, end) of spans that together cover every repeated string; ``texts`` has id, digest, text."""
     anchors = find_anchors(texts, length).withColumnRenamed("anchor", "key")
-    several = anchors.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1").drop("size")
+    # Both sides of the join are plain scans, so Spark can split an anchor that very many texts have.
+    several = stage(anchors.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1").drop("size"),
+                    "repeated-keys")
     found, rest = _settle(stage(anchors.join(several, "key"), "repeated-anchors"), F.col("at") + F.col("n") + length - 1)
     rest = stage(_surroundings(texts, rest, length), "surroundings")
     while not rest.isEmpty():
