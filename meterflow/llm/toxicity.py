@@ -134,7 +134,7 @@ def learn_terms(sample: DataFrame) -> list[Term]:
                 seen.update(terms)
                 texts.update(terms.keys())
         yield pd.DataFrame([(*k, n, texts[k]) for k, n in seen.items()],
-                           columns=["letters", "stem", "toxic", "n", "texts"])
+                           columns=["letters", "stem", "toxic", "n", "texts"]).astype({"letters": object})
 
     totals = sample.agg(F.count_if(F.col("toxic") == 1).alias("toxic"),
                         F.count_if(F.col("toxic") == 0).alias("clean")).first()
