@@ -2,13 +2,11 @@
 
 Training never moves the readings to one place:
 
-1. A hash-uniform pool of about ``POOL_ROWS`` eligible rows is drawn in one
-   scan (each row kept when a hash of its key falls below pool/n).
-2. Each tree takes the ``sample_size`` pool rows with the smallest hash of
-   (seed, tree, key): a uniform sample without replacement, the same on any
-   partitioning. Only rows under a per-tree hash bound are generated, so the
-   explode emits a few thousand rows, not pool x trees.
-3. ``groupBy(tree).applyInPandas`` grows every tree in parallel (at most 256
+1. Each tree takes the ``sample_size`` eligible rows with the smallest hash of
+   (seed, tree, key): a uniform sample of all rows without replacement, the
+   same on any partitioning. A row is copied only for the trees whose hash of
+   it falls under a bound, a few thousand copies in all.
+2. ``groupBy(tree).applyInPandas`` grows every tree in parallel (at most 256
    rows each) into a node table of at most 511 nodes per tree.
 
 Scoring ships the node table (bounded by trees x 511 rows) to every task and
@@ -31,7 +29,6 @@ from meterflow.functions.columns import day_of_week, hour_of_day, is_number
 
 FEATURES = ["kwh", "hour", "day_of_week"]
 KEY = ["mpan_id", "interval_start_ts"]
-POOL_ROWS = 100_000
 EULER_GAMMA = 0.5772156649
 NODE_SCHEMA = "tree int, node int, feature int, split double, size long"
 HASH_SCALE = float(2**53)
@@ -65,21 +62,17 @@ def _uniform(*cols) -> F.Column:
 
 def tree_samples(rows: DataFrame, n: int, trees: int, sample_size: int, seed: int,
                  bound: float | None = None) -> DataFrame:
-    """``min(sample_size, n)`` rows per tree, the smallest per-tree hashes of the pool.
+    """``min(sample_size, n)`` rows per tree, those with the smallest per-tree hashes among all rows.
 
-    Each row's key is hashed once; per-tree draws rehash that 64-bit value
-    with the tree number, and only draws under ``bound`` survive the explode.
+    Each row's key is hashed once and rehashed with every tree number; only the trees whose hash
+    falls under ``bound`` get a copy of the row, so every row can reach every tree and few are copied.
     """
-    keyed = rows.withColumn("_k", F.xxhash64(F.lit(seed), *KEY))
-    pool_p = min(1.0, POOL_ROWS / max(n, 1))
-    pool = keyed.filter(_uniform(F.col("_k"), F.lit(-1)) < F.lit(pool_p)) if pool_p < 1 else keyed
-    pool_n = n * pool_p
     if bound is None:
-        bound = min(1.0, 4.0 * sample_size / max(pool_n, 1.0) + 1e-9)
-    draws = (pool.select(*FEATURES, "_k", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
+        bound = min(1.0, 4.0 * sample_size / max(n, 1) + 1e-9)
+    keyed = rows.withColumn("_k", F.xxhash64(F.lit(seed), *KEY))
+    chosen = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: _uniform(F.col("_k"), t) < F.lit(bound))
+    draws = (keyed.select(*FEATURES, "_k", F.explode(chosen).alias("tree"))
              .withColumn("_u", _uniform(F.col("_k"), F.col("tree"))))
-    if bound < 1.0:
-        draws = draws.filter(F.col("_u") < F.lit(bound))
     w = Window.partitionBy("tree").orderBy("_u", "_k")
     ranked = draws.select("tree", *FEATURES, F.row_number().over(w).alias("_r"))
     return ranked.filter(F.col("_r") <= sample_size).drop("_r")
@@ -220,7 +213,7 @@ def fit_forest(features: DataFrame, trees: int = 100, sample_size: int = 256, se
     samples = tree_samples(rows, n, trees, psi, seed).cache()
     short = samples.groupBy("tree").count().filter(F.col("count") < psi).limit(1).count()
     if short or samples.select("tree").distinct().count() < trees:
-        # A per-tree hash bound left a tree short: redraw exactly from the whole pool.
+        # A per-tree hash bound left a tree short: redraw without a bound.
         samples = tree_samples(rows, n, trees, psi, seed, bound=1.0).cache()
     # At most trees x 511 rows: the fitted forest is small enough to hold on the driver.
     node_rows = grow_forest(samples, seed, depth).toPandas()

@@ -72,7 +72,9 @@ def total_kwh(latest: DataFrame, as_of, windows: tuple = (1, 7)) -> DataFrame:
     t = ts_literal(as_of)
     aggs = [exact_kwh_sum(F.when(F.col("interval_start_ts") >= t - _interval(d), F.col("kwh"))).alias(f"_k{i}")
             for i, d in enumerate(windows)]
-    wide = latest.select("interval_start_ts", "kwh").agg(*aggs)
+    # The longest look-back as a filter, so that the scan skips older slots.
+    recent = latest.filter(F.col("interval_start_ts") >= t - _interval(max(windows)))
+    wide = recent.select("interval_start_ts", "kwh").agg(*aggs)
     rows = [F.struct(F.lit(d).cast("int").alias("days"), F.col(f"_k{i}").alias("total_kwh"))
             for i, d in enumerate(windows)]
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.days", "r.total_kwh")

@@ -52,7 +52,8 @@ def shared_root(spark: SparkSession) -> str:
 
     On a cluster this must be shared storage (HDFS, S3, ...), since executors
     write tables there and may be lost at any time. Only when the setting is
-    absent (local runs and tests) is a private folder created and registered.
+    absent in a local session is a private folder created; a cluster session
+    without it is refused, because its executors would not see such a folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -60,8 +61,9 @@ def shared_root(spark: SparkSession) -> str:
         if current:
             root = os.path.dirname(current.rstrip("/"))
     if not root:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="meterflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
