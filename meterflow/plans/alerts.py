@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.operators import anomalies as ops
 from meterflow.operators import metrics
-from meterflow.plans.common import report_as_of
+from meterflow.plans.common import REPORT_DATE
 from meterflow.plans.readings import latest_readings
 from meterflow.plans.sql import EXACT_KWH_SUM, LATEST_READINGS_SQL
 from meterflow.session import configure, work_dir
 from meterflow.sources.store import replace_table
 from meterflow.sources.tables import anomalies, cases, read_table
 
-AS_OF_SQL = "(SELECT date_trunc('day', max(interval_start_ts) AT TIME ZONE 'UTC') + INTERVAL 1 DAY FROM meter_readings)"
+AS_OF_SQL = f"TIMESTAMP '{REPORT_DATE:%Y-%m-%d}'"
 # Token of a stored meter id unless already masked (DuckDB's || keeps NULL).
 MASKED_SQL = "CASE WHEN mpan_id LIKE '***%' THEN mpan_id ELSE '***' || substr(sha256(mpan_id), 1, 4) END"
 TYPE_BANDS_SQL = """CASE WHEN anomaly_score IS NULL OR isnan(anomaly_score) THEN 'maintenance'
@@ -54,9 +54,9 @@ FROM anomalies
 """
 
 
-def anomaly_type_counts(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
+def anomaly_type_counts(spark: SparkSession, tables: str, as_of=REPORT_DATE) -> DataFrame:
     """Commonest types among detections created in the calendar month of ``as_of``."""
-    return metrics.anomaly_type_counts(_anomalies(spark, tables), report_as_of(spark, tables, as_of))
+    return metrics.anomaly_type_counts(_anomalies(spark, tables), as_of)
 
 
 ANOMALY_TYPE_COUNTS_SQL = f"""
@@ -93,9 +93,9 @@ ORDER BY rank LIMIT 100
 """
 
 
-def top_anomalies(spark: SparkSession, tables: str, as_of=None, days: int = 7, k: int = 10) -> DataFrame:
+def top_anomalies(spark: SparkSession, tables: str, as_of=REPORT_DATE, days: int = 7, k: int = 10) -> DataFrame:
     """Highest-scoring detections created in the week before ``as_of``, with display tokens."""
-    return metrics.top_anomalies(_anomalies(spark, tables), report_as_of(spark, tables, as_of), days, k)
+    return metrics.top_anomalies(_anomalies(spark, tables), as_of, days, k)
 
 
 TOP_ANOMALIES_SQL = f"""

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 from meterflow.sources.tables import readings
 
+# Report date and run time that alert and case jobs use unless the caller passes others: the end of the
+# sample data's last full day, and the month close after it.
+REPORT_DATE = dt.datetime(2024, 1, 29, tzinfo=dt.timezone.utc)
+MONTH_CLOSE = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
 
 def latest_slot(spark: SparkSession, tables: str) -> dt.datetime | None:
     micros = readings(spark, tables).agg(F.unix_micros(F.max("interval_start_ts")).alias("m")).first()["m"]

@@ -134,15 +134,18 @@ def read_as_role(spark: SparkSession, tables: str, role: str = "MARKET_MONITOR",
 READ_AS_ROLE_SQL = RESEARCH_VIEW_SQL
 
 
-def validate_readings(spark: SparkSession, tables: str) -> DataFrame:
-    """Quality tags on every delivered reading; invalid rows are written to a quarantine table."""
+def validate_readings(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Quality tags on every delivered reading, split into a table of valid rows and a quarantine.
+
+    Both are written under ``out``: ``valid`` for the next step and ``quarantine`` with the reasons.
+    """
     configure(spark)
     tagged = refine.validate_readings(readings(spark, tables))
-    folder = work_dir(spark, "quality")
-    write_table(tagged, os.path.join(folder, "tagged"))
-    written = spark.read.parquet(os.path.join(folder, "tagged"))
-    write_table(written.filter(~F.col("is_valid")), os.path.join(folder, "quarantine"))
-    return written
+    folder = out or work_dir(spark, "quality")
+    valid, quarantine = os.path.join(folder, "valid"), os.path.join(folder, "quarantine")
+    write_table(tagged.filter("is_valid"), valid)
+    write_table(tagged.filter("NOT is_valid"), quarantine)
+    return spark.read.parquet(valid).unionByName(spark.read.parquet(quarantine))
 
 
 VALIDATE_READINGS_SQL = """
@@ -210,10 +213,10 @@ def export_json_rows(spark: SparkSession, tables: str) -> DataFrame:
 EXPORT_JSON_ROWS_SQL = "SELECT * FROM anomalies"
 
 
-def cluster_readings(spark: SparkSession, tables: str, files_out: int = 64) -> DataFrame:
-    """Rewrite the latest readings z-ordered by slot and meter; rows read back unchanged."""
+def cluster_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """Rewrite the latest readings clustered by day and meter; rows read back unchanged."""
     path = os.path.join(work_dir(spark, "layout"), "latest_clustered")
-    return layout.cluster_readings(spark, latest_readings(spark, tables), path, files_out).select(*READING_COLUMNS)
+    return layout.cluster_readings(spark, latest_readings(spark, tables), path).select(*READING_COLUMNS)
 
 
 CLUSTER_READINGS_SQL = LATEST_READINGS_SQL

@@ -1,4 +1,4 @@
-"""File layout rewrites: z-ordered clustering for data skipping, and compaction of small files."""
+"""File layout rewrites: clustering by day and meter for data skipping, and compaction of small files."""
 
 from __future__ import annotations
 
@@ -9,40 +9,37 @@ from pyspark.sql import functions as F
 
 from meterflow.sources.store import replace_table
 
-BITS = 16
 
+def day_strip(days: DataFrame, strips: int) -> Column:
+    """Which of about ``strips`` spans of whole UTC days a slot falls in, each holding a like share of rows.
 
-def _scaled(c: Column, lo: Column, hi: Column) -> Column:
-    """Map a numeric column onto 0 .. 2^BITS - 1 over [lo, hi]; NULL maps to 0."""
-    span = F.greatest(hi - lo, F.lit(1))
-    return F.coalesce(F.floor((c - lo) * ((1 << BITS) - 1) / span), F.lit(0)).cast("long")
-
-
-def z_value(a: Column, b: Column) -> Column:
-    """Interleave the low BITS bits of two non-negative longs (a Morton code)."""
-    z = F.lit(0).cast("long")
-    for i in range(BITS):
-        z = (z.bitwiseOR(F.shiftleft(F.shiftright(a, i).bitwiseAND(1), 2 * i + 1))
-             .bitwiseOR(F.shiftleft(F.shiftright(b, i).bitwiseAND(1), 2 * i)))
-    return z
-
-
-def cluster_readings(spark: SparkSession, latest: DataFrame, path: str, files: int = 64) -> DataFrame:
-    """Rewrite readings ordered by a z-order of (slot, meter) so time and meter filters skip files.
-
-    The meter component is the numeric value of the 13-digit id, which keeps
-    id order inside each file's min/max statistics. Rows are unchanged.
+    Spans follow quantiles of the data, so a few wild dates (a meter that lost its clock) don't stretch them.
+    """
+    day = F.unix_date(F.to_date("interval_start_ts"))
+    steps = [i / strips for i in range(1, strips)]
+    cuts = days.agg(F.percentile_approx(day, steps, 10_000).alias("c")).first()["c"] if steps else []
+    strip = F.lit(0)
+    for cut in sorted(set(cuts or [])):
+        strip = strip + (day > cut).cast("int")
+    return F.coalesce(strip, F.lit(-1))
+
+
+def cluster_readings(spark: SparkSession, latest: DataFrame, path: str, rows_per_file: int = 1_000_000,
+                     min_files: int = 64) -> DataFrame:
+    """Rewrite readings so that both a filter on a day and one on a meter skip most files. Rows are unchanged.
+
+    Rows are ordered by span of days, then meter, then slot. With n files in about sqrt(n) spans, a
+    day lies in the files of one span and a meter in one or two files of each. Every other span runs
+    through the meters backwards, so a file across two spans holds neighbouring meters only. The
+    whole order is the range key, so rows of one busy day or meter can still be split between files.
     """
-    slot = F.unix_seconds("interval_start_ts")
-    meter = F.trim("mpan_id").try_cast("bigint")
-    bounds = latest.agg(F.min(slot).alias("t0"), F.max(slot).alias("t1"), F.min(meter).alias("m0"),
-                        F.max(meter).alias("m1")).first()
-    t = _scaled(slot, F.lit(bounds["t0"] or 0), F.lit(bounds["t1"] or 0))
-    m = _scaled(meter, F.lit(bounds["m0"] or 0), F.lit(bounds["m1"] or 0))
-
     def arrange(rows: DataFrame) -> DataFrame:
-        return (rows.withColumn("_z", z_value(t, m)).repartitionByRange(files, "_z")
-                .sortWithinPartitions("_z").drop("_z"))
+        files = max(min_files, math.ceil(rows.count() / rows_per_file))
+        forwards = F.pmod("_strip", F.lit(2)) == 0
+        order = [F.asc("_strip"), F.when(forwards, F.col("mpan_id")).asc(), F.when(~forwards, F.col("mpan_id")).desc(),
+                 F.asc("interval_start_ts")]
+        return (rows.withColumn("_strip", day_strip(rows, math.isqrt(files))).repartitionByRange(files, *order)
+                .sortWithinPartitions(*order).drop("_strip"))
 
     return replace_table(spark, latest, path, arrange=arrange)
 

@@ -6,7 +6,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from meterflow.operators import refine
+from meterflow.operators import fleet, refine
+from meterflow.plans import alerts, casework, pipeline
 from meterflow.sources import files, layout, share
 from meterflow.sources.tables import ANOMALIES_DDL
 
@@ -58,13 +59,45 @@ def test_compaction_bounds_rows_per_file(spark, small, tmp_path):
 
 def test_clustering_skips_files(spark, medium, tmp_path):
     latest = refine.dedupe_latest(spark.read.parquet(f"{medium}/meter_readings.parquet"))
-    out = layout.cluster_readings(spark, latest, str(tmp_path / "z"), files=32)
-    stats = out.groupBy(F.input_file_name().alias("f")).agg(F.min("interval_start_ts").alias("t0"),
-                                                            F.max("interval_start_ts").alias("t1")).collect()
-    day = dt.datetime(2024, 1, 10)
-    touching = [s for s in stats if s.t0 <= day + dt.timedelta(days=1) and s.t1 >= day]
-    assert len(touching) < len(stats) / 2
-    assert out.count() == latest.count()
+    out = layout.cluster_readings(spark, latest, str(tmp_path / "clustered"), min_files=64)
+    assert sorted(map(str, out.collect())) == sorted(map(str, latest.collect()))
+    spans = (out.groupBy(F.input_file_name()).agg(
+        F.min("mpan_id").alias("m0"), F.max("mpan_id").alias("m1"), F.min(F.to_date("interval_start_ts")).alias("d0"),
+        F.max(F.to_date("interval_start_ts")).alias("d1"))).collect()
+    assert len(spans) > 32
+    meters = [r.mpan_id for r in latest.groupBy("mpan_id").count().orderBy("mpan_id").collect() if r.mpan_id]
+    for meter in meters[::7]:
+        assert sum(r.m0 is not None and r.m0 <= meter <= r.m1 for r in spans) < len(spans) / 4
+    for day in (dt.date(2024, 1, 5), dt.date(2024, 1, 17), dt.date(2024, 1, 27)):
+        assert 0 < sum(r.d0 is not None and r.d0 <= day <= r.d1 for r in spans) < len(spans) / 4
+
+
+def test_validation_passes_valid_rows_on(spark, odd, tmp_path):
+    tagged = pipeline.validate_readings(spark, odd, out=str(tmp_path / "quality"))
+    valid = spark.read.parquet(str(tmp_path / "quality/valid"))
+    quarantine = spark.read.parquet(str(tmp_path / "quality/quarantine"))
+    assert valid.filter("NOT is_valid").count() == 0 < valid.count()
+    assert quarantine.filter("is_valid OR size(reasons) = 0").count() == 0 < quarantine.count()
+    assert valid.count() + quarantine.count() == tagged.count()
+    assert tagged.count() == spark.read.parquet(f"{odd}/meter_readings.parquet").count()
+
+
+def test_clean_table_and_quarantine_hold_every_delivery(spark, odd, tmp_path):
+    delivered = spark.read.parquet(f"{odd}/meter_readings.parquet")
+    valid, invalid = fleet.split_readings(delivered)
+    assert valid.count() + invalid.count() == delivered.count()
+    clean = fleet.clean_readings(valid)
+    again, bad = fleet.split_readings(clean)
+    assert bad.count() == 0
+    assert sorted(map(str, fleet.clean_readings(again).collect())) == sorted(map(str, clean.collect()))
+
+
+def test_alert_and_case_jobs_need_no_readings(spark, small, tmp_path):
+    for name in ("anomalies", "case_reports", "case_requests", "anomaly_taxonomy"):
+        os.symlink(f"{small}/{name}.parquet", tmp_path / f"{name}.parquet")
+    for job in (alerts.top_anomalies, alerts.anomaly_type_counts, casework.create_case_reports, casework.raise_cases,
+                casework.case_ageing):
+        assert job(spark, str(tmp_path)).count() > 0
 
 
 def test_share_refuses_raw_ids_and_unknown_columns(spark, tmp_path):
