@@ -9,6 +9,7 @@ from meterflow.functions.columns import anomaly_type, severity
 from meterflow.operators.anomalies import ANOMALY_COLUMNS, highest_anomaly_number, number_anomalies
 from meterflow.operators.forest import KEY, Forest, eligible, score_frame
 from meterflow.operators.metrics import ts_literal
+from meterflow.session import shared_root
 
 
 def score_readings(features: DataFrame, forest: Forest, threshold: float | None = None) -> DataFrame:
@@ -35,7 +36,9 @@ def detect_anomalies(features: DataFrame, forest: Forest, threshold: float, stor
     batch = fresh.select(F.lit(None).cast("string").alias("anomaly_id"), "mpan_id", "interval_start_ts", "kwh",
                          "anomaly_score", anomaly_type("anomaly_score").alias("anomaly_type"),
                          severity("anomaly_score").alias("severity"), ts_literal(at).alias("created_at"))
-    return number_anomalies(batch, start).select(*ANOMALY_COLUMNS)
+    # Numbering sorts, and a sort reads its input twice: write the few flagged rows first, so that scoring runs once.
+    shared_root(features.sparkSession)
+    return number_anomalies(batch.checkpoint(), start).select(*ANOMALY_COLUMNS)
 
 
 def sample_rows(df: DataFrame, n: int, seed: int, key: list[str]) -> DataFrame:

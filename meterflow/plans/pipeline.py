@@ -19,7 +19,7 @@ from meterflow.plans import model
 from meterflow.plans.common import run_stamp
 from meterflow.plans.readings import latest_readings
 from meterflow.plans.sql import LATEST_READINGS_SQL
-from meterflow.session import configure, work_dir
+from meterflow.session import configure, shared_root, work_dir
 from meterflow.sources import files, layout, share
 from meterflow.sources.layers import Layers
 from meterflow.sources.store import write_table
@@ -257,11 +257,13 @@ def meter_batch_refresh(spark: SparkSession, tables: str, at=None, prefix: str |
 
     create layers -> ingest one delivery into bronze -> silver -> gold, daily and
     curated -> views -> train, score and append detections -> publish the share.
-    Any failing stage raises and stops the run.
+    The model learns from the whole history in bronze. Any failing stage raises and
+    stops the run. A ``prefix`` keeps its folder, so a rerun adds a delivery to bronze
+    and rebuilds the rest; without one, each run starts from empty layers.
     """
     configure(spark)
     stamp = run_stamp(spark, tables, at)
-    folder = work_dir(spark, "batch")
+    folder = os.path.join(shared_root(spark), "meterflow-layers", prefix) if prefix else work_dir(spark, "batch")
     layers = Layers(spark, prefix or f"meterflow_{os.path.basename(folder).replace('-', '_')}", folder).create()
     delivery = files.stamp_ingest(readings(spark, tables).select(*files.CSV_COLUMNS), stamp)
     bronze = layers.append(delivery, "bronze", "consumption_raw")
@@ -269,15 +271,16 @@ def meter_batch_refresh(spark: SparkSession, tables: str, at=None, prefix: str |
     gold = gold_from(spark, silver, layers)
     create_views(spark, layers)
     store = os.path.join(folder, "models")
-    features = model_features(gold)
+    features = model_features(refine.dedupe_latest(bronze))
     model.train(spark, features, store)
-    layers.append(anomalies(spark, tables), "gold", "anomalies")
+    if spark.table(layers.name("gold", "anomalies")).isEmpty():
+        layers.append(anomalies(spark, tables), "gold", "anomalies")
     model.score_into(spark, features, store, layers.path("gold", "anomalies"),
                      layers.path("shared", "gold_anomalies"), stamp)
     curated = layers.read("gold", "gold_consumption_curated")
     share.publish_share(spark, {"gold_consumption_curated": curated,
                                 "gold_anomalies": layers.read("shared", "gold_anomalies")},
-                        os.path.join(folder, "share"))
+                        os.path.join(work_dir(spark, "share"), "share"))
     counts = [("bronze", "bronze", "consumption_raw"), ("silver", "silver", "consumption_cleaned"),
               ("gold", "gold", "consumption_half_hourly"), ("daily", "gold", "consumption_daily_agg"),
               ("curated", "gold", "gold_consumption_curated")]

@@ -49,13 +49,18 @@ class Layers:
         return os.path.join(self.root, layer, table)
 
     def create(self) -> Layers:
-        """Idempotently create the layer databases and their empty typed tables."""
+        """Create the layer databases and tables, or point existing names at this root.
+
+        Rows already under the root stay; no files are removed from a folder that a name pointed to before.
+        """
         for layer in sorted({layer for layer, _ in TABLES}):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} "
                            f"LOCATION '{os.path.join(self.root, layer)}'")
         for (layer, table), ddl in TABLES.items():
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({ddl}) USING parquet "
                            f"LOCATION '{self.path(layer, table)}'")
+            self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET LOCATION '{self.path(layer, table)}'")
+            self.spark.catalog.refreshTable(self.name(layer, table))
         return self
 
     def read(self, layer: str, table: str) -> DataFrame:

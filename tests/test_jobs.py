@@ -1,5 +1,7 @@
 """Jobs without expected-result SQL, checked against brute-force computations on the same tables."""
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +96,15 @@ def test_batch_refresh_counts(spark, small):
     assert counts["daily"] == refine.daily_consumption(silver).count()
 
 
+def test_batch_refresh_can_be_rerun(spark, small):
+    prefix = f"rerun_{uuid.uuid4().hex[:8]}"
+    first, second = ({r.table_name: r.rows for r in pipeline.meter_batch_refresh(spark, small, prefix=prefix).collect()}
+                     for _ in range(2))
+    assert second.pop("bronze") == 2 * first.pop("bronze")
+    assert second == first
+    assert spark.table(f"{prefix}_gold.consumption_half_hourly").count() == second["gold"]
+
+
 def test_alerts_and_summary_agree_with_detectors(spark, medium):
     latest = readings.latest_readings(spark, medium)
     alerts_df = patterns.meter_pattern_alerts(spark, medium)

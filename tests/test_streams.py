@@ -6,6 +6,8 @@ import os
 from pyspark.sql import functions as F
 
 from meterflow.operators import refine
+from meterflow.operators.forest import fit_forest, model_features
+from meterflow.operators.settlement import settlement_accuracy
 from meterflow.plans import incremental
 from meterflow.sources.tables import READINGS_DDL
 from meterflow.streaming import jobs
@@ -82,6 +84,48 @@ def test_windows_close_once(spark, tmp_path):
     assert final.count() == final.select("window_start").distinct().count()
 
 
+def test_rows_that_arrive_again_are_counted_once(spark, tmp_path):
+    """When the job before replays a batch, its rows come again in new files."""
+    folder = str(tmp_path)
+    rows = refine.dedupe_latest(spark.createDataFrame([r for d in DELIVERIES for r in d], READINGS_DDL))
+    emitted = os.path.join(folder, "emitted")
+    model = fit_forest(model_features(rows), 5, 4, 1, 0.5).forest
+    taxonomy = spark.createDataFrame([("theft", "Theft", "Energy theft")], "id STRING, label STRING, description STRING")
+    sizes = []
+    for _ in range(2):
+        rows.coalesce(1).write.mode("append").parquet(emitted)
+        stream = spark.readStream.schema(READINGS_DDL).parquet(emitted)
+        jobs.stream_consumption(stream, f"{folder}/w", f"{folder}/wc").awaitTermination()
+        jobs.stream_anomalies(stream, model, 0.0, taxonomy, f"{folder}/a", f"{folder}/ac").awaitTermination()
+        alerts = spark.read.parquet(f"{folder}/a")
+        sizes.append((alerts.count(), alerts.select("anomaly_id").distinct().count()))
+    assert sizes == [(rows.count(), rows.count())] * 2
+    late = [(3, "c", t(20, 0), 1.0, "f9", t(20, 1), True)]
+    spark.createDataFrame(late, READINGS_DDL).coalesce(1).write.mode("append").parquet(emitted)
+    for _ in range(2):
+        stream = spark.readStream.schema(READINGS_DDL).parquet(emitted)
+        jobs.stream_consumption(stream, f"{folder}/w", f"{folder}/wc").awaitTermination()
+    closed = spark.read.parquet(f"{folder}/w")
+    assert sorted(map(str, closed.collect())) == sorted(map(str, jobs.window_totals(rows).collect()))
+
+
+def test_live_settlement_ignores_order_and_replays(spark, tmp_path):
+    registry = spark.createDataFrame([("a", "S1"), ("b", None)], "mpan_id STRING, supplier STRING")
+    everything = spark.createDataFrame([r for d in DELIVERIES for r in d], READINGS_DDL)
+    gone = spark.createDataFrame([(2, "b", t(4, 0), None, "f4", t(5, 0), False),
+                                  (1, "a", t(1, 0), 8.0, "f4", t(5, 0), False)], READINGS_DDL)
+    batches = [spark.createDataFrame(d, READINGS_DDL) for d in DELIVERIES] + [gone]
+    expected = settlement_accuracy(refine.dedupe_latest(everything.unionByName(gone)), registry).collect()
+    for i, order in enumerate(([0, 1, 2, 3], [3, 1, 0, 2], [0, 3, 3, 1, 2, 0])):
+        monitor = jobs.SettlementMonitor(registry, str(tmp_path / f"m{i}"))
+        for batch_id, k in enumerate(order):
+            monitor(batches[k], batch_id)
+        got = monitor.accuracy(spark)
+        assert sorted(map(str, got.drop("below_target").collect())) == sorted(map(str, expected))
+        assert [r.day.day for r in got.filter("below_target").collect()] == [1]
+        assert spark.read.parquet(str(tmp_path / f"m{i}/alerts")).count() == 1
+
+
 def test_late_rule_is_stateless(spark):
     rows = spark.createDataFrame([r for d in DELIVERIES for r in d], READINGS_DDL)
     late = refine.late_readings(rows).collect()
