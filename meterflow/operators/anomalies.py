@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.columns import anomaly_type, masked_meter, severity
-from meterflow.operators.joins import gap_free_numbers, small_side
+from meterflow.operators.joins import gap_free_numbers
 
 ANOMALY_COLUMNS = ["anomaly_id", "mpan_id", "interval_start_ts", "kwh", "anomaly_score", "anomaly_type",
                    "severity", "created_at"]
@@ -23,7 +23,7 @@ def label_anomalies(anomalies: DataFrame, taxonomy: DataFrame) -> DataFrame:
     tax = taxonomy.select(F.col("id").alias("_tid"), F.col("label").alias("_label"),
                           F.col("description").alias("type_description"),
                           F.col("severity").alias("default_severity"))
-    joined = anomalies.join(small_side(tax), F.col("anomaly_type") == F.col("_tid"), "left")
+    joined = anomalies.join(tax, F.col("anomaly_type") == F.col("_tid"), "left")
     return joined.select(*ANOMALY_COLUMNS, F.coalesce("_label", "anomaly_type").alias("label"),
                          "type_description", "default_severity")
 

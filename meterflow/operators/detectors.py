@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.columns import SLOT_MICROS, is_number, slot_of_day
-from meterflow.operators.joins import small_side
 from meterflow.operators.refine import grid_readings
 from meterflow.session import shared_root
 
@@ -157,9 +156,21 @@ def detector_input(latest: DataFrame) -> DataFrame:
     The checkpoint is written to the session's shared checkpoint folder, which
     cuts the dedupe lineage: every detector reads the same materialised rows,
     and a lost executor recomputes from files rather than from raw deliveries.
+
+    Rows are partitioned by meter and sorted by slot, so no detector has to shuffle
+    or sort its meters again. Adaptive plans don't pass their partitioning on to a
+    checkpoint, so this one step is planned without.
     """
-    shared_root(latest.sparkSession)
-    return grid_readings(latest).select("mpan_id", "interval_start_ts", "kwh").checkpoint()
+    spark = latest.sparkSession
+    shared_root(spark)
+    rows = (grid_readings(latest).select("mpan_id", "interval_start_ts", "kwh").repartition("mpan_id")
+            .sortWithinPartitions("mpan_id", "interval_start_ts"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return rows.checkpoint()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
 def meter_pattern_alerts(latest: DataFrame, registry: DataFrame, taxonomy: DataFrame) -> DataFrame:
@@ -190,7 +201,7 @@ def meter_pattern_alerts(latest: DataFrame, registry: DataFrame, taxonomy: DataF
     alerts = parts[0]
     for p in parts[1:]:
         alerts = alerts.unionByName(p)
-    tax = small_side(taxonomy.select(F.col("id").alias("_tid"), F.col("severity")))
+    tax = taxonomy.select(F.col("id").alias("_tid"), F.col("severity"))
     return alerts.join(tax, F.col("anomaly_type") == F.col("_tid"), "left").select(*ALERT_COLUMNS)
 
 

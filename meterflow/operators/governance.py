@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.columns import meter_id, meter_token
-from meterflow.operators.joins import small_side
 from meterflow.operators.metrics import ranked_top
 
 ROLES = ("SETTLEMENT_ANALYST", "MARKET_MONITOR", "RESEARCH_ANALYST", "SHARE_RECIPIENT")
@@ -36,7 +35,7 @@ def role_purpose_lists(role_purposes: DataFrame) -> DataFrame:
 
 def annotate_access(log: DataFrame, role_purposes: DataFrame) -> DataFrame:
     """Each access event with its role's purposes; unknown or NULL roles get [] and ''."""
-    lists = small_side(role_purpose_lists(role_purposes))
+    lists = role_purpose_lists(role_purposes)
     joined = access_object(log).join(lists, F.col("role") == F.col("_role"), "left")
     return joined.select("event_time", "user_identity", "role", "object",
                          F.coalesce("purposes", F.array().cast("array<string>")).alias("purposes"),
@@ -45,15 +44,14 @@ def annotate_access(log: DataFrame, role_purposes: DataFrame) -> DataFrame:
 
 def access_for_purpose(log: DataFrame, role_purposes: DataFrame, purpose: str) -> DataFrame:
     """Access events whose role holds ``purpose`` (each event once)."""
-    holders = small_side(role_purposes.filter(F.col("purpose") == purpose).select(F.col("role").alias("_role"))
-                         .distinct())
+    holders = role_purposes.filter(F.col("purpose") == purpose).select(F.col("role").alias("_role")).distinct()
     kept = access_object(log).join(holders, F.col("role") == F.col("_role"), "left_semi")
     return kept.select("event_time", "user_identity", "role", "object")
 
 
 def ungranted_access(log: DataFrame, grants: DataFrame) -> DataFrame:
     """Audit: events with no grant matching both role and object exactly (NULLs never match)."""
-    g = small_side(grants.select(F.col("role").alias("_gr"), F.col("object").alias("_go")).distinct())
+    g = grants.select(F.col("role").alias("_gr"), F.col("object").alias("_go")).distinct()
     events = access_object(log)
     cond = (F.col("role") == F.col("_gr")) & (F.col("object") == F.col("_go"))
     return events.join(g, cond, "left_anti").select("event_time", "user_identity", "role", "object")

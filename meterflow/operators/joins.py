@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast of lookup tables and gap-free numbering."""
+"""Gap-free numbering of rows."""
 
 from __future__ import annotations
 
@@ -7,21 +7,6 @@ from pyspark.sql import functions as F
 
 from meterflow.session import shared_root
 
-# Largest lookup (rows) that is ever broadcast; anything bigger takes a shuffle join.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame
-    is returned unchanged, so Spark plans a shuffle join (or AQE broadcasts it
-    from runtime statistics when it turns out small).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def gap_free_numbers(df: DataFrame, order: list[Column], start: int | Column = 0,
                      name: str = "_number") -> DataFrame:

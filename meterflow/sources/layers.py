@@ -73,7 +73,7 @@ class Layers:
         return out
 
     def overwrite(self, df: DataFrame, layer: str, table: str) -> DataFrame:
-        """Replace a table's rows through a staged copy."""
+        """Replace a table's rows; the old ones stay readable until the new ones are complete."""
         out = replace_table(self.spark, df, self.path(layer, table))
         self.spark.catalog.refreshTable(self.name(layer, table))
         return out

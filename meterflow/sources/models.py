@@ -2,7 +2,7 @@
 
 Each version keeps its nodes, threshold, contamination and sample size; an
 alias (for instance 'production') points at one version. Moving the alias
-rewrites only the small version table, through a staged copy.
+rewrites only the small version table.
 """
 
 from __future__ import annotations
@@ -13,22 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.operators.forest import NODE_SCHEMA, FitResult, Forest
-from meterflow.sources.store import replace_table
+from meterflow.sources.store import exists, replace_partitions, replace_table
 
 VERSIONS_DDL = ("version INT, trees INT, sample_size INT, contamination DOUBLE, training_rows BIGINT, "
                 "threshold DOUBLE, alias STRING, max_depth INT")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def versions(spark: SparkSession, store: str) -> DataFrame:
     path = os.path.join(store, "versions")
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], VERSIONS_DDL)
     return spark.read.parquet(path)
 
@@ -39,9 +32,9 @@ def save_version(spark: SparkSession, store: str, fit: FitResult, trees: int, co
     old = versions(spark, store)
     latest = old.agg(F.max("version")).first()[0]
     version = 1 if latest is None else int(latest) + 1
-    nodes = spark.createDataFrame(fit.nodes, NODE_SCHEMA)
-    (nodes.withColumn("version", F.lit(version)).coalesce(1).write.mode("append").partitionBy("version")
-     .parquet(os.path.join(store, "nodes")))
+    # Replaces nodes that a run left behind if it stopped before its version was listed.
+    nodes = spark.createDataFrame(fit.nodes, NODE_SCHEMA).withColumn("version", F.lit(version)).coalesce(1)
+    replace_partitions(spark, nodes, os.path.join(store, "nodes"), ["version"])
     row = spark.createDataFrame(
         [(version, trees, fit.sample_size, contamination, fit.training_rows, fit.threshold, alias,
           fit.forest.max_depth)], VERSIONS_DDL)

@@ -1,11 +1,9 @@
-"""Parquet table writes that never replace a table before its new copy is complete.
-
-Parquet folders have no transactions, so a replace first writes the new
-rows to a staging folder beside the target and only then rewrites the
-target from that finished copy. A failed run leaves the old table (or a
-complete staged copy to retry from), and a table can be replaced by a plan
-that reads it. Partitioned replaces can rewrite only the partitions present
-in the new rows (dynamic overwrite).
+"""Parquet table writes that keep the old table readable until its new copy is complete.
+
+A table that doesn't exist yet is written in place. Otherwise the new rows go to a folder beside
+the table, and the two folders change places when it is complete, so every row is written once, a
+failed run leaves the old table as it was, and a table can be replaced by a plan that reads it.
+Single partitions are replaced by Spark's dynamic overwrite, which moves them in at its commit.
 """
 
 from __future__ import annotations
@@ -16,44 +14,79 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 
-def staging_path(path: str) -> str:
-    return f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system of ``path`` and the path as its own type."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, folder = _file_system(spark, path)
+    return fs.exists(folder)
+
+
+def _has_files(spark: SparkSession, path: str) -> bool:
+    """Whether the folder holds files or partitions; a table that was only declared has none."""
+    fs, folder = _file_system(spark, path)
+    return fs.exists(folder) and any(f.getPath().getName()[0] not in "._" for f in fs.listStatus(folder))
+
+
+def _beside(path: str, what: str) -> str:
+    return f"{path.rstrip('/')}.{what}-{uuid.uuid4().hex[:12]}"
+
+
+def _rename(spark: SparkSession, path: str, to: str) -> None:
+    fs, source = _file_system(spark, path)
+    if not fs.rename(source, _file_system(spark, to)[1]):
+        raise OSError(f"could not rename {path} to {to}")
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  only_partitions_present: bool = False, max_records_per_file: int | None = None,
+                  max_records_per_file: int | None = None,
                   arrange: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` via a staged copy; returns the table read back.
+    """Replace the Parquet table at ``path`` with ``df``; returns the table read back.
 
-    ``arrange`` shapes the final files (partitioning and order); it runs on the
-    staged copy, since reading the stage back may pack its files differently.
+    The old files stay beside the table as ``<path>.replaced-<id>``, to go back to or to delete; this
+    library doesn't delete them. ``arrange`` shapes the new files (partitioning and order). It may
+    count or sample the rows, so it gets a written copy of them, which is removed afterwards.
     """
-    staged = staging_path(path)
-    df.write.mode("overwrite").parquet(staged)
-    final = spark.read.parquet(staged)
-    writer = (arrange(final) if arrange else final).write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if only_partitions_present:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    staged = _beside(path, "staging")
+    if arrange:
+        df.write.parquet(staged)
+        df = arrange(spark.read.parquet(staged))
+    writer = df.write.partitionBy(*partition_by or [])
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.parquet(path)
+    if _has_files(spark, path):
+        new = _beside(path, "new")
+        writer.parquet(new)
+        _rename(spark, path, _beside(path, "replaced"))
+        _rename(spark, new, path)
+        spark.catalog.refreshByPath(path)
+    else:
+        writer.mode("append").parquet(path)
+    if arrange:
+        fs, copy = _file_system(spark, staged)
+        fs.delete(copy, True)
+    return spark.read.parquet(path)
+
+
+def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
+    """Replace only the partitions that ``df`` has rows for; returns the whole table read back.
+
+    ``df`` may read the table: Spark moves the new partitions in after all of them are written.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+     .parquet(path))
     return spark.read.parquet(path)
 
 
-def append_table(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def append_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Append rows to the Parquet table at ``path`` (no duplicate check); returns the table read back."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def write_table(df: DataFrame, path: str) -> None:
     """Write a new table (fails if it exists)."""
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.mode("errorifexists").parquet(path)

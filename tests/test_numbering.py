@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from meterflow.operators.joins import gap_free_numbers, small_side
+from meterflow.operators.joins import gap_free_numbers
 
 
 def test_numbers_form_one_range_in_order(spark):
@@ -19,10 +19,3 @@ def test_hot_key_is_split_and_numbered(spark):
     out = gap_free_numbers(hot.unionByName(rest), [F.asc("k"), F.asc("v")]).collect()
     got = sorted((r.k, r.v, r._number) for r in out)
     assert [n for _, _, n in got] == list(range(9000))
-
-
-def test_small_side_checks_size(spark):
-    tiny = spark.range(3)
-    big = spark.range(20)
-    assert "ResolvedHint" in str(small_side(tiny, 5)._jdf.queryExecution().analyzed())
-    assert "ResolvedHint" not in str(small_side(big, 5)._jdf.queryExecution().analyzed())
