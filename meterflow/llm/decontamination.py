@@ -1,9 +1,9 @@
 """Benchmark decontamination that also finds questions with changed numbers, names or units.
 
 Texts are turned into templates: every number, name and unit becomes a typed placeholder. Windows
-of template words are hash-joined with the benchmark's; the benchmark gives a window at every word,
-a document only every ``WINDOW`` words, which still finds each shared run of ``2 * WINDOW - 1`` words
-at a small part of the rows. A found place is then compared word by word, and placeholders count only
+of template words are hash-joined with the benchmark's. Both give a window at every word, so a shared
+window is found wherever it stands; those of documents are dropped before the shuffle if their short
+hash isn't in the benchmark. A found place is then compared word by word, and placeholders count only
 if they were refilled consistently: one value of the item stands for one value in the document
 throughout. Everything is built from SQL functions.
 """
@@ -18,6 +18,8 @@ from meterflow.llm.texts import stage, text_or_empty
 WINDOW = 7
 #: A document is contaminated by an item if so many of the item's words stand in it in place (or all, if fewer).
 MIN_WORDS = 2 * WINDOW - 1
+#: Number of short hashes, which bounds what is broadcast for a benchmark of any size.
+SHORT_HASHES = 1 << 20
 
 NUMBER = r"[0-9]+(?:[.,][0-9]+)*"
 #: A capitalised word after a word in lower case.
@@ -41,21 +43,28 @@ def template(text: Column) -> Column:
     return F.concat(F.trim(F.regexp_replace(text, r"[^\p{L}\p{M}#@~]+", " ")), F.lit(" "))
 
 
-def document_windows(docs: DataFrame) -> DataFrame:
-    """(id, at, hash) of the windows that start at every ``WINDOW``-th word."""
-    windows = F.regexp_extract_all(template(F.col("text")), F.lit(f"(?:[^ ]+ ){{{WINDOW}}}"), F.lit(0))
-    return docs.select("id", F.posexplode(windows).alias("nth", "window")).select(
-        "id", (F.col("nth") * WINDOW).alias("at"), F.xxhash64("window").alias("hash"))
+def document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
+    """(id, at, hash) of the windows of each length that start at any word."""
+    windows = (F.regexp_extract_all("template", F.lit(f"(?=((?:[^ ]+ ){{{n}}}))[^ ]+ "), F.lit(1)) for n in lengths)
+    return (docs.select("id", template(F.col("text")).alias("template"))
+            .select("id", F.explode(F.array(*windows)).alias("windows"))
+            .select("id", F.posexplode("windows").alias("at", "window"))
+            .select("id", "at", F.xxhash64("window").alias("hash")))
 
 
 def item_windows(items: DataFrame) -> DataFrame:
-    """(item_key, item_at, hash) of the windows that start at any word."""
-    starts = F.expr(f"IF(size(item_template) >= {WINDOW}, sequence(0, size(item_template) - {WINDOW}), NULL)")
-    window = F.array_join(F.slice("item_template", F.col("item_at") + 1, F.lit(WINDOW)), " ")
-    return items.select("item_key", "item_template", F.explode(starts).alias("item_at")).select(
+    """(item_key, item_at, hash) of the windows that start at any word; a shorter item is one window."""
+    length = F.least(F.size("item_template"), F.lit(WINDOW))
+    window = F.array_join(F.slice("item_template", F.col("item_at") + 1, length), " ")
+    return items.select("item_key", "item_template", F.explode(F.sequence(F.lit(0), F.size("item_template") - length))
+                        .alias("item_at")).select(
         "item_key", "item_at", F.xxhash64(F.concat(window, F.lit(" "))).alias("hash"))
 
 
+def short_hash(column: str) -> Column:
+    return F.pmod(F.col(column), F.lit(SHORT_HASHES))
+
+
 def compare(found: DataFrame) -> DataFrame:
     """Adds n_words, the item words that stand in place, and n_changed, the values that differ.
 
@@ -79,9 +88,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row for each document and benchmark item of which the document holds a passage.
 
-    A passage is ``MIN_WORDS`` words of the item in place, or the whole item if it is shorter; items of
-    fewer than ``WINDOW`` words can't be found, and items between the two only where a document window
-    falls into them. Missing texts count as empty and leak nothing. Documents that share an id are
+    A passage is ``MIN_WORDS`` words of the item in place, ``WINDOW`` of them in a row, or the whole item
+    if it is shorter. An item of fewer than ``WINDOW`` words that are all numbers, names or units must
+    stand there with its own values. Missing texts count as empty and leak nothing. Documents that share an id are
     reported once; a missing id is kept as an id. Repeated items count once. Empty tables give an
     empty result. Other columns are ignored.
 
@@ -93,13 +102,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
              .distinct().select("item_id", F.xxhash64("item_id", "body").alias("item_key"),
                                 plain_words(F.col("body")).alias("item_words"),
                                 F.split(F.trim(template(F.col("body"))), " ").alias("item_template")))
-    items = stage(items, "benchmark-items")
-    places = stage(document_windows(texts).join(item_windows(items), "hash")
-                   .select("id", "item_key", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "leak-places")
-    found = texts.join(places.withColumnRenamed("id", "found_id"), F.col("id").eqNullSafe(F.col("found_id"))).select(
-        "id", "item_key", "shift", plain_words(F.col("text")).alias("words"),
-        F.split(F.trim(template(F.col("text"))), " ").alias("template"))
-    enough = F.col("n_words") >= F.least(F.lit(MIN_WORDS), F.size("item_template"))
+    items = stage(items.filter(F.size("item_words") > 0), "benchmark-items")
+    lengths = [r.n for r in items.select(F.least(F.size("item_template"), F.lit(WINDOW)).alias("n")).distinct().collect()]
+    wanted = item_windows(items)
+    windows = document_windows(texts, lengths or [WINDOW]).join(
+        F.broadcast(wanted.select(short_hash("hash").alias("short")).distinct()), short_hash("hash") == F.col("short"),
+        "left_semi")
+    places = stage(windows.join(wanted, "hash").groupBy("id").agg(
+        F.collect_set(F.struct("item_key", (F.col("at") - F.col("item_at")).alias("shift"))).alias("places")), "leak-places")
+    found = (texts.join(places.withColumnRenamed("id", "found_id"), F.col("id").eqNullSafe(F.col("found_id")))
+             .select("id", "places", plain_words(F.col("text")).alias("words"),
+                     F.split(F.trim(template(F.col("text"))), " ").alias("template"))
+             .select("id", "words", "template", F.inline("places")))
+    telling = (F.size("item_template") >= WINDOW) | (F.col("n_changed") == 0) | F.exists(
+        "item_template", lambda word: ~word.isin(*SLOTS))
+    enough = (F.col("n_words") >= F.least(F.lit(MIN_WORDS), F.size("item_template"))) & telling
     best = F.max(F.struct("n_words", (-F.col("n_changed")).alias("same"), (-F.col("shift")).alias("back")))
     return (compare(found.join(items, "item_key")).filter(enough).groupBy("id", "item_id").agg(best.alias("best"))
             .select(F.col("id").alias(id_col), F.col("item_id").alias(item_id_col),
