@@ -49,21 +49,23 @@ class Lexicon:
     """Terms in a trie, matched by a Levenshtein automaton whose states are built as words need them.
 
     A state is a set of (trie node, edits so far) pairs. A whole-word term matches within one edit;
-    a stem matches any word that begins with it exactly.
+    a stem matches any word that begins with it exactly. The same letters can be both.
     """
 
     def __init__(self, terms: list[Term]):
         self.children: list[dict[str, int]] = [{}]
-        self.term: list[tuple[float, bool, int]] = [(0.0, False, 0)]
+        self.words, self.stems, self.depth = [0.0], [0.0], [0]
         for letters, stem, weight in terms:
             node = 0
             for letter in letters:
                 if letter not in self.children[node]:
                     self.children[node][letter] = len(self.children)
                     self.children.append({})
-                    self.term.append((0.0, False, 0))
+                    self.words.append(0.0)
+                    self.stems.append(0.0)
+                    self.depth.append(self.depth[node] + 1)
                 node = self.children[node][letter]
-            self.term[node] = (weight, stem, len(letters))
+            (self.stems if stem else self.words)[node] = weight
         self.steps: dict[frozenset, dict[str, frozenset]] = {}
         self.start = self._with_deletions({(0, 0)})
         self.weight = lru_cache(maxsize=1 << 18)(self._weight)
@@ -92,9 +94,8 @@ class Lexicon:
             state = steps[letter]
             if not state:
                 return best
-            best = max([best, *(self.term[n][0] for n, edits in state if edits == 0 and self.term[n][1])])
-        whole = (self.term[n] for n, edits in state if edits == 0 or self.term[n][2] >= FUZZY_LETTERS)
-        return max([best, *(weight for weight, stem, _ in whole if not stem)])
+            best = max([best, *(self.stems[n] for n, edits in state if edits == 0)])
+        return max([best, *(self.words[n] for n, edits in state if edits == 0 or self.depth[n] >= FUZZY_LETTERS)])
 
 
 def measure(text: str, lexicon: Lexicon) -> tuple[float, float, float, float]:
@@ -121,7 +122,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
 def learn_terms(sample: DataFrame) -> list[Term]:
     """Words and word stems that are much commoner in toxic texts.
 
-    The most telling ones come first; a term is left out if it overlaps with an earlier one.
+    The most telling ones come first; a term is left out if it overlaps with an earlier one. Whole words
+    long enough to match misspelled ones always stay, since the stem that covers them doesn't.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, texts = Counter(), Counter()
@@ -147,7 +149,8 @@ def learn_terms(sample: DataFrame) -> list[Term]:
             .orderBy(F.desc(F.col("t") * F.log("ratio")), "stem", "letters").limit(MAX_TERMS).collect())
     terms: list[Term] = []
     for row in rows:
-        if not any(t.letters.startswith(row.letters) or (t.stem and row.letters.startswith(t.letters)) for t in terms):
+        if (not row.stem and len(row.letters) >= FUZZY_LETTERS) or not any(
+                t.letters.startswith(row.letters) or (t.stem and row.letters.startswith(t.letters)) for t in terms):
             terms.append(Term(row.letters, row.stem, min(1.0, math.log(row.ratio) / math.log(50))))
     return terms
 
