@@ -27,9 +27,10 @@ from meterflow.llm.texts import stage, text_or_empty
 TRAINING_ROWS = 20_000
 #: Most terms in the lexicon.
 MAX_TERMS = 2_000
-#: A term must occur in at least so many toxic training texts and in this share of them,
-#: and be this many times as frequent in them as in others.
-MIN_TEXTS, MIN_SHARE, MIN_RATIO = 5, 0.03, 8.0
+#: A term must occur in at least so many toxic training texts and be this many times as frequent in them as in others.
+MIN_TEXTS, MIN_RATIO = 5, 8.0
+#: Least log-likelihood ratio of a term's texts; one in a thousand terms without any bearing reaches it by chance.
+MIN_EVIDENCE = 10.83
 STEM_LETTERS = range(3, 9)
 #: Terms with fewer letters must match exactly.
 FUZZY_LETTERS = 5
@@ -141,18 +142,25 @@ def learn_terms(sample: DataFrame) -> list[Term]:
     totals = sample.agg(F.count_if(F.col("toxic") == 1).alias("toxic"),
                         F.count_if(F.col("toxic") == 0).alias("clean")).first()
     ratio = (F.col("t") / max(totals.toxic, 1)) / ((F.col("c") + 0.5) / max(totals.clean, 1))
+    share = totals.toxic / max(totals.toxic + totals.clean, 1)
+    both = F.col("texts") + F.col("clean_texts")
+    evidence = 2 * (F.col("texts") * F.log(F.col("texts") / (both * share)) + F.when(
+        F.col("clean_texts") > 0, F.col("clean_texts") * F.log(F.col("clean_texts") / (both * (1 - share)))).otherwise(0.0))
     rows = (sample.select("text", "toxic").mapInPandas(count, "letters string, stem boolean, toxic int, n bigint, texts bigint")
             .groupBy("letters", "stem").agg(F.sum(F.expr("IF(toxic = 1, n, 0)")).alias("t"),
                                             F.sum(F.expr("IF(toxic = 1, texts, 0)")).alias("texts"),
-                                            F.sum(F.expr("IF(toxic = 0, n, 0)")).alias("c"))
-            .withColumn("ratio", ratio).filter((F.col("texts") >= max(MIN_TEXTS, MIN_SHARE * totals.toxic)) & (F.col("ratio") >= MIN_RATIO))
-            .orderBy(F.desc(F.col("t") * F.log("ratio")), "stem", "letters").limit(MAX_TERMS).collect())
+                                            F.sum(F.expr("IF(toxic = 0, n, 0)")).alias("c"),
+                                            F.sum(F.expr("IF(toxic = 0, texts, 0)")).alias("clean_texts"))
+            .withColumn("ratio", ratio)
+            .filter((F.col("texts") >= MIN_TEXTS) & (F.col("ratio") >= MIN_RATIO) & (evidence >= MIN_EVIDENCE))
+            .orderBy(F.desc(F.col("t") * F.log("ratio")), "stem", "letters")
+            .limit(MAX_TERMS * (1 + len(STEM_LETTERS))).collect())  # a word comes with a stem of each length at most
     terms: list[Term] = []
     for row in rows:
         if (not row.stem and len(row.letters) >= FUZZY_LETTERS) or not any(
                 t.letters.startswith(row.letters) or (t.stem and row.letters.startswith(t.letters)) for t in terms):
             terms.append(Term(row.letters, row.stem, min(1.0, math.log(row.ratio) / math.log(50))))
-    return terms
+    return terms[:MAX_TERMS]
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
