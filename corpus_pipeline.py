@@ -6,7 +6,7 @@
 The folder holds ``documents``, ``labels`` and ``benchmark``. Every stage gets what the one before
 it kept, written to the shared folder and read again, so a lost executor never repeats a finished
 stage. All but the last return documents with their columns as they came. A missing text counts as
-empty; documents that share an id are kept or dropped together; an empty table stays empty.
+empty; each row is judged by its own text, also if its id is missing or shared; an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -23,10 +23,14 @@ from meterflow.llm.texts import read_table, stage
 from meterflow.llm.toxicity import score_toxicity
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """``docs`` whose id is (``left_semi``) or isn't (``left_anti``) in ``ids``; a missing id equals a missing id."""
-    ids = ids.select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_id")), how)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row in ``_row``, written so that every later read gives the same numbers."""
+    return stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _with_rows(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """The rows of numbered ``docs`` whose number is (``left_semi``) or isn't (``left_anti``) in ``rows``."""
+    return docs.join(rows.select("_row").distinct(), "_row", how).drop("_row")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,18 +42,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with the same text: the one with the largest id."""
-    return _with_ids(docs, exact_duplicates(docs).filter("kept"), "left_semi")
+    docs = _numbered(docs)
+    groups = exact_duplicates(docs.select(F.struct("doc_id", "_row").alias("key"), "text"), id_col="key")
+    return _with_rows(docs, groups.filter("kept").select("key._row"), "left_semi")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    groups = near_duplicates(docs, shingle_words=3, max_bits=3)
-    return _with_ids(docs, groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))), "left_semi")
+    """One document of each group of near-duplicates: the one with the smallest id, a missing id last."""
+    docs = _numbered(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row").alias("key")
+    groups = near_duplicates(docs.select(key, "text"), id_col="key", shingle_words=3, max_bits=3)
+    return _with_rows(docs, groups.filter(F.col("key._row") == F.col("component_id._row")).select("key._row"), "left_semi")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    return _with_ids(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")), "left_anti")
+    docs = _numbered(docs)
+    return _with_rows(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark"), id_col="_row"), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
