@@ -6,8 +6,10 @@ values (texts, token ids) so that results stay small; the operators return the v
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from meterflow.llm.bpe import decode_ids, encode_texts
 from meterflow.llm.decontamination import find_leaks
 from meterflow.llm.exact_dedup import exact_duplicates
 from meterflow.llm.license_scan import find_licenses
+from meterflow.llm.piece_bpe import decode_pieces, encode_pieces
 from meterflow.llm.repeated_text import remove_repeats
 from meterflow.llm.secret_scan import find_secrets
 from meterflow.llm.simhash import near_duplicates
@@ -78,6 +81,19 @@ def byte_bpe(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def piece_bpe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Piece count of each document, begin and end included, and digests of its ids and of the text decoded from them."""
+    @F.pandas_udf("string")
+    def digest(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda x: hashlib.sha256(x.astype("<u4").tobytes()).hexdigest())
+
+    model = tokenizer_file("piece_bpe_32k.model")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return decode_pieces(encode_pieces(docs, model), model).select(
+        "doc_id", F.size("piece_ids").cast("bigint").alias("n_tokens"), digest("piece_ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's url may be used, with the rule that says so."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
