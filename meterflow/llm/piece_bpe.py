@@ -23,8 +23,8 @@ from meterflow.llm.texts import bound_batches, text_or_empty
 
 SPACE = "▁"
 NO_PAIR = np.iinfo(np.int64).max
-#: Characters of words whose ids a worker remembers.
-REMEMBERED = 8 << 20
+#: Characters of text that a worker encodes at a time, and of words whose ids it remembers.
+AT_ONCE, REMEMBERED = 1 << 20, 3 << 20
 
 
 class PieceModel:
@@ -55,6 +55,12 @@ class PieceModel:
                         for p, number in pieces.items() for i in range(1, len(p)) if p[:i] in symbols and p[i:] in symbols)
         table = np.array(merges or [(-1, 0, 0)], dtype=np.int64)
         self.pairs, self.ranks, self.merged = (np.ascontiguousarray(column) for column in table.T)
+        # Symbols that form a pair which ranks no later than the merge that made them.
+        made = np.full(self.n_pieces + len(symbols), -1)
+        made[self.merged] = self.ranks
+        self.hasty = np.zeros(len(made), bool)
+        for side in (self.pairs >> 32, self.pairs & 0xFFFFFFFF):
+            self.hasty[side[self.ranks <= made[side]]] = True
         self.words = self._word_pattern(scores)
         self.tokens = {i: piece.replace(SPACE, " ").encode() for piece, i in pieces.items()}
         self.tokens |= {i: bytes([byte]) for byte, i in self.bytes.items()}
@@ -89,12 +95,13 @@ class PieceModel:
     def learn(self, words: list[str]) -> None:
         """Encode words and remember their ids."""
         symbols, ends = merge_rounds(words, self)
-        start = 0
-        for word, end in zip(words, ends.tolist(), strict=True):
-            ids = symbols[start:end]
-            self.known[word] = (ids if ids.max() < self.n_pieces and ids.min() >= 0 else self._spelled(word, ids)
-                                ).astype("<u4").tobytes()
-            start = end
+        starts = np.r_[0, ends[:-1]]
+        ids = symbols.astype("<u4").tobytes()
+        self.known.update((word, ids[start:end]) for word, start, end in
+                          zip(words, (4 * starts).tolist(), (4 * ends).tolist(), strict=True))
+        without = np.flatnonzero((symbols < 0) | (symbols >= self.n_pieces))
+        for i in np.unique(np.searchsorted(ends, without, "right")).tolist():
+            self.known[words[i]] = self._spelled(words[i], symbols[starts[i]:ends[i]]).astype("<u4").tobytes()
         self.known_size += sum(map(len, words))
 
     def _spelled(self, word: str, symbols: np.ndarray) -> np.ndarray:
@@ -114,6 +121,11 @@ class PieceModel:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without begin and end."""
+        ends = np.cumsum([len(text) for text in texts]) // AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
+        return [ids for start, end in pairwise(cuts) for ids in self._encode(texts[start:end])]
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         parts = [self.words.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
         if self.known_size > REMEMBERED:
             self.known.clear()
@@ -165,15 +177,16 @@ def merge_rounds(words: list[str], model: PieceModel) -> tuple[np.ndarray, np.nd
         places = places[(nth - np.maximum.accumulate(np.where(chained, 0, nth))) % 2 == 0]
         merged = model.look_up(symbol[places], symbol[places + 1])[1]
         # A merge may form a pair that ranks no later than its own: that one comes before the word's other places.
-        before = np.where(np.r_[False, places[1:] == places[:-1] + 2], np.r_[0, merged[:-1]], symbol[places - 1])
-        behind = np.minimum(places + 2, len(symbol) - 1)
-        sooner = ((places > 0) & (owner[places - 1] == owner[places])
-                  & (model.look_up(before, merged)[0] <= best[places]))
-        sooner |= ((behind == places + 2) & (owner[behind] == owner[places])
-                   & (model.look_up(merged, symbol[behind])[0] <= best[places]))
-        if sooner.any():
+        hasty = np.flatnonzero(model.hasty[merged])
+        if len(hasty):
+            at, made = places[hasty], merged[hasty]
+            before = np.where((hasty > 0) & (places[hasty - 1] == at - 2), merged[hasty - 1], symbol[at - 1])
+            behind = np.minimum(at + 2, len(symbol) - 1)
+            sooner = (at > 0) & (owner[at - 1] == owner[at]) & (model.look_up(before, made)[0] <= best[at])
+            sooner |= ((behind == at + 2) & (owner[behind] == owner[at])
+                       & (model.look_up(made, symbol[behind])[0] <= best[at]))
             last = np.full(len(words), len(symbol))
-            np.minimum.at(last, owner[places[sooner]], places[sooner])
+            np.minimum.at(last, owner[at[sooner]], at[sooner])
             kept = places <= last[owner[places]]
             places, merged = places[kept], merged[kept]
         symbol[places] = merged
