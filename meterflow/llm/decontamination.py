@@ -21,7 +21,8 @@ MIN_WORDS = 2 * WINDOW - 1
 #: Number of short hashes, which bounds what is broadcast for a benchmark of any size.
 SHORT_HASHES = 1 << 20
 
-NUMBER = r"[0-9]+(?:[.,][0-9]+)*"
+#: Possessive, since Java would otherwise recurse once for each group of digits.
+NUMBER = r"[0-9]++(?:[.,][0-9]++)*+"
 #: A capitalised word after a word in lower case.
 NAME = r"(?<=\p{Ll}[,;:]? )\p{Lu}[\p{L}\p{M}]*"
 UNITS = ("mm", "cm", "m", "km", "inch", "inches", "feet", "miles", "mg", "g", "kg", "pounds", "ml", "l", "litres",
@@ -43,22 +44,29 @@ def template(text: Column) -> Column:
     return F.concat(F.trim(F.regexp_replace(text, r"[^\p{L}\p{M}#@~]+", " ")), F.lit(" "))
 
 
+def window_hash(window: Column, words: Column) -> Column:
+    """The hash of a window of template words; one of placeholders alone says nothing without its own ``words``."""
+    return F.when(window.rlike(r"[^#@~ ]"), F.xxhash64(window)).otherwise(F.xxhash64(F.array_join(words, " ")))
+
+
 def document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
     """(id, at, hash) of the windows of each length that start at any word."""
-    windows = (F.regexp_extract_all("template", F.lit(f"(?=((?:[^ ]+ ){{{n}}}))[^ ]+ "), F.lit(1)) for n in lengths)
-    return (docs.select("id", template(F.col("text")).alias("template"))
-            .select("id", F.explode(F.array(*windows)).alias("windows"))
-            .select("id", F.posexplode("windows").alias("at", "window"))
-            .select("id", "at", F.xxhash64("window").alias("hash")))
+    windows = (F.struct(F.lit(n).alias("n"), F.regexp_extract_all(
+        "template", F.lit(f"(?=((?:[^ ]+ ){{{n}}}))[^ ]+ "), F.lit(1)).alias("all")) for n in lengths)
+    return (docs.select("id", template(F.col("text")).alias("template"), plain_words(F.col("text")).alias("words"))
+            .select("id", "words", F.inline(F.array(*windows)))
+            .select("id", "words", "n", F.posexplode("all").alias("at", "window"))
+            .select("id", "at", window_hash(F.col("window"), F.slice("words", F.col("at") + 1, F.col("n"))).alias("hash")))
 
 
 def item_windows(items: DataFrame) -> DataFrame:
-    """(item_key, item_at, hash) of the windows that start at any word; a shorter item is one window."""
+    """(item_key, item_size, item_at, hash) of the windows that start at any word; a shorter item is one window."""
     length = F.least(F.size("item_template"), F.lit(WINDOW))
-    window = F.array_join(F.slice("item_template", F.col("item_at") + 1, length), " ")
-    return items.select("item_key", "item_template", F.explode(F.sequence(F.lit(0), F.size("item_template") - length))
-                        .alias("item_at")).select(
-        "item_key", "item_at", F.xxhash64(F.concat(window, F.lit(" "))).alias("hash"))
+    window, words = (F.slice(name, F.col("item_at") + 1, length) for name in ("item_template", "item_words"))
+    return items.select("item_key", "item_template", "item_words", F.explode(
+        F.sequence(F.lit(0), F.size("item_template") - length)).alias("item_at")).select(
+        "item_key", F.size("item_template").alias("item_size"), "item_at",
+        window_hash(F.concat(F.array_join(window, " "), F.lit(" ")), words).alias("hash"))
 
 
 def short_hash(column: str) -> Column:
@@ -68,13 +76,12 @@ def short_hash(column: str) -> Column:
 def compare(found: DataFrame) -> DataFrame:
     """Adds n_words, the item words that stand in place, and n_changed, the values that differ.
 
-    ``shift`` is the word of the document at which the item's first word would stand.
+    ``shift`` is the word of the document at which the item's first word would stand; ``t`` and ``v`` are the
+    document's template and words from there on.
     """
-    first, skipped = F.greatest("shift", F.lit(0)) + 1, F.greatest(-F.col("shift"), F.lit(0)) + 1
-    length = F.size("item_template")
-    aligned = found.withColumns({
-        "t": F.slice("template", first, length), "v": F.slice("words", first, length),
-        "item_t": F.slice("item_template", skipped, length), "item_v": F.slice("item_words", skipped, length)})
+    skipped, length = F.greatest(-F.col("shift"), F.lit(0)) + 1, F.size("item_template")
+    aligned = found.withColumns({"item_t": F.slice("item_template", skipped, length),
+                                 "item_v": F.slice("item_words", skipped, length)})
     return (aligned
             .withColumn("equal", F.expr("filter(arrays_zip(t, v, item_t, item_v), x -> x.t = x.item_t)"))
             .withColumn("slots", F.expr("filter(equal, x -> x.t IN ('#', '@', '~'))"))
@@ -89,10 +96,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """One row for each document and benchmark item of which the document holds a passage.
 
     A passage is ``MIN_WORDS`` words of the item in place, ``WINDOW`` of them in a row, or the whole item
-    if it is shorter. An item of fewer than ``WINDOW`` words that are all numbers, names or units must
-    stand there with its own values. Missing texts count as empty and leak nothing. Documents that share an id are
-    reported once; a missing id is kept as an id. Repeated items count once. Empty tables give an
-    empty result. Other columns are ignored.
+    if it is shorter. If the words in a row are all numbers, names or units, they must stand there with their own
+    values. Missing texts count as empty and leak nothing. Documents that share an id are reported once; a missing
+    id is kept as an id. Repeated items count once. Empty tables give an empty result. Other columns are ignored.
 
     Columns: the two id columns, first_word (of the document, where the item begins; negative if its
     beginning is cut off), n_words and n_changed (numbers, names and units with another value).
@@ -109,11 +115,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         F.broadcast(wanted.select(short_hash("hash").alias("short")).distinct()), short_hash("hash") == F.col("short"),
         "left_semi")
     places = stage(windows.join(wanted, "hash").groupBy("id").agg(
-        F.collect_set(F.struct("item_key", (F.col("at") - F.col("item_at")).alias("shift"))).alias("places")), "leak-places")
+        F.collect_set(F.struct("item_key", "item_size", (F.col("at") - F.col("item_at")).alias("shift"))).alias("places")),
+        "leak-places")
+    # Of the document, each place keeps only the words that the item would cover.
+    t, v = (F.slice(name, F.greatest("shift", F.lit(0)) + 1, F.col("item_size")) for name in ("template", "words"))
     found = (texts.join(places.withColumnRenamed("id", "found_id"), F.col("id").eqNullSafe(F.col("found_id")))
              .select("id", "places", plain_words(F.col("text")).alias("words"),
                      F.split(F.trim(template(F.col("text"))), " ").alias("template"))
-             .select("id", "words", "template", F.inline("places")))
+             .select("id", "words", "template", F.inline("places"))
+             .select("id", "item_key", "shift", t.alias("t"), v.alias("v")))
     telling = (F.size("item_template") >= WINDOW) | (F.col("n_changed") == 0) | F.exists(
         "item_template", lambda word: ~word.isin(*SLOTS))
     enough = (F.col("n_words") >= F.least(F.lit(MIN_WORDS), F.size("item_template"))) & telling
