@@ -9,9 +9,11 @@ Training never moves the readings to one place:
 2. ``groupBy(tree).applyInPandas`` grows every tree in parallel (at most 256
    rows each) into a node table of at most 511 nodes per tree.
 
-Scoring ships the node table (bounded by trees x 511 rows) to every task and
-walks all trees for a whole Arrow batch at once in ``mapInPandas``. The score
-threshold is a quantile sketch over all scored rows.
+Scoring doesn't walk trees. Hour and weekday have 168 combinations, and for each
+of them the score is a step function of kWh that changes only where some tree
+splits. These steps are worked out once per forest (some 10 MB), and a reading's
+score is then one search in a sorted array. The score threshold is a quantile
+sketch over all scored rows.
 """
 
 from __future__ import annotations
@@ -21,11 +23,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.columns import day_of_week, hour_of_day, is_number
+from meterflow.session import work_dir
+from meterflow.sources.store import written
 
 FEATURES = ["kwh", "hour", "day_of_week"]
 KEY = ["mpan_id", "interval_start_ts"]
@@ -136,54 +139,54 @@ class Forest:
         return cls(feature, split, leaf_path, sample_size, max_depth)
 
     def score(self, x: np.ndarray) -> np.ndarray:
-        """Anomaly scores in (0, 1] for an (n, 3) feature matrix; higher is stranger."""
-        rows = np.arange(len(x))
+        """Anomaly scores in (0, 1] for an (n, 3) feature matrix, by walking every tree; higher is stranger."""
         total = np.zeros(len(x))
-        for t in range(self.feature.shape[0]):
-            node = np.zeros(len(x), dtype="int64")
-            for _ in range(self.max_depth):
-                f = self.feature[t, node]
-                inner = f >= 0
-                go_left = x[rows, np.where(inner, f, 0)] < self.split[t, node]
-                node = np.where(inner, 2 * node + np.where(go_left, 1, 2), node)
-            total += self.leaf_path[t, node]
-        mean = total / self.feature.shape[0]
-        return np.power(2.0, -mean / average_path(self.sample_size))
+        for tree in range(len(self.feature)):
+            total += self.path_lengths(tree, x)
+        return np.power(2.0, -(total / len(self.feature)) / average_path(self.sample_size))
+
+    def path_lengths(self, tree: int, x: np.ndarray) -> np.ndarray:
+        """How far each row of a feature matrix gets in a tree."""
+        rows, node = np.arange(len(x)), np.zeros(len(x), dtype="int64")
+        for _ in range(self.max_depth):
+            feature = self.feature[tree, node]
+            inner = feature >= 0
+            left = x[rows, np.where(inner, feature, 0)] < self.split[tree, node]
+            node = np.where(inner, 2 * node + np.where(left, 1, 2), node)
+        return self.leaf_path[tree, node]
+
+    def steps(self) -> tuple[np.ndarray, np.ndarray]:
+        """All kWh splits in order, and the score between them for each hour and weekday.
+
+        Row ``7 * hour + day_of_week - 1`` of the scores holds one value below the first split and one from each
+        split on. Trees are summed in the order of ``score``, so both give the same numbers.
+        """
+        of_tree = [np.unique(self.split[tree][self.feature[tree] == 0]) for tree in range(len(self.feature))]
+        splits = np.unique(np.concatenate(of_tree))
+        total = np.zeros((24 * 7, len(splits) + 1))
+        hours, days = np.repeat(np.arange(24), 7), np.tile(np.arange(1, 8), 24)
+        for tree, own in enumerate(of_tree):
+            kwh = np.r_[-np.inf, own]
+            grid = np.stack([np.tile(kwh, len(hours)), np.repeat(hours, len(kwh)), np.repeat(days, len(kwh))], axis=1)
+            lengths = self.path_lengths(tree, grid).reshape(len(hours), -1)
+            total += lengths[:, np.searchsorted(own, np.r_[-np.inf, splits], "right")]
+        return splits, np.power(2.0, -(total / len(self.feature)) / average_path(self.sample_size))
 
 
 def score_frame(features: DataFrame, forest: Forest, keep: list[str]) -> DataFrame:
-    """Add ``anomaly_score`` to every row of ``features`` (which must be eligible).
+    """The columns ``keep`` of ``features`` (whose rows must be eligible) with their ``anomaly_score``.
 
-    Only plain NumPy arrays are broadcast and the traversal is defined inside
-    this function, so Python workers need nothing beyond NumPy and pandas.
+    Only NumPy arrays are sent to the workers, which need nothing beyond NumPy and pandas.
     """
-    spark = features.sparkSession
-    arrays = (forest.feature, forest.split, forest.leaf_path, float(average_path(forest.sample_size)),
-              forest.max_depth)
-    shipped = spark.sparkContext.broadcast(arrays)
-    fields = [features.schema[name] for name in keep]
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields) + ", anomaly_score double"
-    columns = list(FEATURES)
-
-    def score_batches(batches):
-        feature, split, leaf_path, norm, depth = shipped.value
-        for pdf in batches:
-            x = pdf[columns].to_numpy(dtype="float64")
-            rows = np.arange(len(x))
-            total = np.zeros(len(x))
-            for t in range(feature.shape[0]):
-                node = np.zeros(len(x), dtype="int64")
-                for _ in range(depth):
-                    f = feature[t, node]
-                    inner = f >= 0
-                    go_left = x[rows, np.where(inner, f, 0)] < split[t, node]
-                    node = np.where(inner, 2 * node + np.where(go_left, 1, 2), node)
-                total += leaf_path[t, node]
-            out = pdf[keep].copy()
-            out["anomaly_score"] = np.power(2.0, -(total / feature.shape[0]) / norm)
-            yield out
-
-    return features.select(*dict.fromkeys(keep + FEATURES)).mapInPandas(score_batches, schema)
+    steps = features.sparkSession.sparkContext.broadcast(forest.steps())
+
+    @F.pandas_udf("double")
+    def score(kwh: pd.Series, hour: pd.Series, day_of_week: pd.Series) -> pd.Series:
+        splits, scores = steps.value
+        return pd.Series(scores[7 * hour.to_numpy() + day_of_week.to_numpy() - 1,
+                                np.searchsorted(splits, kwh.to_numpy(), "right")])
+
+    return features.select(*keep, score(*FEATURES).alias("anomaly_score"))
 
 
 @dataclass
@@ -203,24 +206,23 @@ def fit_forest(features: DataFrame, trees: int = 100, sample_size: int = 256, se
     The threshold is the (1 - contamination) quantile of the scores of all
     eligible rows, from Spark's mergeable quantile sketch.
     """
-    # Used for the count, the sample and the threshold: compute the dedupe once.
-    rows = eligible(features).persist(StorageLevel.MEMORY_AND_DISK)
+    # Read for the count, the sample and the threshold: written once, so that a lost executor costs a re-read.
+    folder = work_dir(features.sparkSession, "training")
+    rows = written(eligible(features).select(*KEY, *FEATURES), f"{folder}/features")
     n = rows.count()
     if n < 2:
         raise ValueError(f"need at least two eligible rows to fit a forest, got {n}")
     psi = min(sample_size, n)
     depth = max_depth or max(1, math.ceil(math.log2(sample_size)))
-    samples = tree_samples(rows, n, trees, psi, seed).cache()
-    short = samples.groupBy("tree").count().filter(F.col("count") < psi).limit(1).count()
-    if short or samples.select("tree").distinct().count() < trees:
+    samples = written(tree_samples(rows, n, trees, psi, seed), f"{folder}/samples")
+    full = samples.groupBy("tree").count().filter(F.col("count") == psi).count()
+    if full < trees:
         # A per-tree hash bound left a tree short: redraw without a bound.
-        samples = tree_samples(rows, n, trees, psi, seed, bound=1.0).cache()
+        samples = written(tree_samples(rows, n, trees, psi, seed, bound=1.0), f"{folder}/all-samples")
     # At most trees x 511 rows: the fitted forest is small enough to hold on the driver.
     node_rows = grow_forest(samples, seed, depth).toPandas()
     forest = Forest.from_nodes(node_rows, psi, depth)
     scored = score_frame(rows, forest, KEY)
     threshold = scored.agg(F.percentile_approx("anomaly_score", 1.0 - contamination, quantile_accuracy)
                            .alias("t")).first()["t"]
-    rows.unpersist()
-    samples.unpersist()
     return FitResult(node_rows, forest, n, psi, float(threshold))

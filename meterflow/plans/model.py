@@ -14,7 +14,7 @@ from meterflow.plans.readings import latest_readings
 from meterflow.plans.sql import LATEST_READINGS_SQL
 from meterflow.session import configure, work_dir
 from meterflow.sources import models
-from meterflow.sources.store import append_table, replace_table
+from meterflow.sources.store import append_table, replace_table, written
 from meterflow.sources.tables import anomalies
 
 TREES = 100
@@ -85,7 +85,8 @@ def score_anomalies(spark: SparkSession, tables: str, at=None) -> DataFrame:
     configure(spark)
     folder = work_dir(spark, "scoring")
     store = os.path.join(folder, "models")
-    features = model_features(spark, tables)
+    # Training and scoring read the same features: find the latest readings once.
+    features = written(model_features(spark, tables), os.path.join(folder, "features"))
     train(spark, features, store)
     anomalies_path = os.path.join(folder, "anomalies")
     anomalies(spark, tables).write.parquet(anomalies_path)

@@ -87,6 +87,12 @@ def append_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to a new table and read back, so that it is computed once."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write a new table (fails if it exists)."""
     df.write.mode("errorifexists").parquet(path)

@@ -23,6 +23,18 @@ def test_hand_built_tree_scores():
     assert np.allclose(f.score(x), expected)
 
 
+def test_steps_equal_a_walk_of_every_tree(spark):
+    feats = forest.eligible(_grid(spark, 5))
+    model = forest.fit_forest(feats, trees=30, sample_size=200, seed=3).forest
+    splits = model.steps()[0]
+    # Readings on a split, beside it, and far outside the range of the training data.
+    kwh = np.r_[splits, np.nextafter(splits, -np.inf), -np.inf, np.inf, -3.0, 1e9]
+    draw = np.random.default_rng(2)
+    rows = pd.DataFrame({"kwh": kwh, "hour": draw.integers(0, 24, len(kwh)), "day_of_week": draw.integers(1, 8, len(kwh))})
+    scored = forest.score_frame(spark.createDataFrame(rows), model, forest.FEATURES).toPandas()
+    assert np.array_equal(scored["anomaly_score"], model.score(scored[forest.FEATURES].to_numpy()))
+
+
 def _grid(spark, outliers):
     rng = np.random.default_rng(5)
     rows = [(f"m{m}", i, round(float(rng.uniform(0.2, 1.6)), 4), (i // 2) % 24, 1 + (i // 48) % 7)
