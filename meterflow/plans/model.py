@@ -14,7 +14,7 @@ from meterflow.plans.readings import latest_readings
 from meterflow.plans.sql import LATEST_READINGS_SQL
 from meterflow.session import configure, work_dir
 from meterflow.sources import models
-from meterflow.sources.store import append_table, replace_table, written
+from meterflow.sources.store import append_table, write_table, written
 from meterflow.sources.tables import anomalies
 
 TREES = 100
@@ -59,21 +59,12 @@ def score_with_version(spark: SparkSession, features: DataFrame, store: str,
                          "flagged")
 
 
-def score_into(spark: SparkSession, features: DataFrame, store: str, anomalies_path: str, shared_path: str,
-               at, alias: str = "production") -> DataFrame:
-    """Score with the aliased model, append new detections to the anomalies table, rewrite the share snapshot.
-
-    Returns the appended detections.
-    """
+def new_detections(spark: SparkSession, features: DataFrame, store: str, stored: DataFrame, at,
+                   alias: str = "production") -> DataFrame:
+    """Detections of the aliased model that aren't in ``stored`` yet, written so that they can be appended to it."""
     meta, model = models.load_version(spark, store, alias)
-    stored = spark.read.parquet(anomalies_path)
     new = scoring.detect_anomalies(features, model, meta["threshold"], stored, at)
-    staged = os.path.join(os.path.dirname(anomalies_path.rstrip("/")), f"new_anomalies_v{meta['version']}")
-    replace_table(spark, new, staged)
-    appended = spark.read.parquet(staged)
-    all_rows = append_table(spark, appended, anomalies_path)
-    replace_table(spark, anomaly_ops.shared_anomalies(all_rows), shared_path)
-    return appended
+    return written(new, os.path.join(work_dir(spark, "detections"), "new"))
 
 
 def score_anomalies(spark: SparkSession, tables: str, at=None) -> DataFrame:
@@ -88,10 +79,11 @@ def score_anomalies(spark: SparkSession, tables: str, at=None) -> DataFrame:
     # Training and scoring read the same features: find the latest readings once.
     features = written(model_features(spark, tables), os.path.join(folder, "features"))
     train(spark, features, store)
-    anomalies_path = os.path.join(folder, "anomalies")
-    anomalies(spark, tables).write.parquet(anomalies_path)
-    return score_into(spark, features, store, anomalies_path, os.path.join(folder, "shared_anomalies"),
-                      run_stamp(spark, tables, at))
+    path = os.path.join(folder, "anomalies")
+    stored = written(anomalies(spark, tables), path)
+    new = new_detections(spark, features, store, stored, run_stamp(spark, tables, at))
+    write_table(anomaly_ops.shared_anomalies(append_table(spark, new, path)), os.path.join(folder, "shared_anomalies"))
+    return new
 
 
 def sample_readings(spark: SparkSession, tables: str, n: int = 10_000, seed: int = 7) -> DataFrame:

@@ -275,8 +275,9 @@ def meter_batch_refresh(spark: SparkSession, tables: str, at=None, prefix: str |
     model.train(spark, features, store)
     if spark.table(layers.name("gold", "anomalies")).isEmpty():
         layers.append(anomalies(spark, tables), "gold", "anomalies")
-    model.score_into(spark, features, store, layers.path("gold", "anomalies"),
-                     layers.path("shared", "gold_anomalies"), stamp)
+    new = model.new_detections(spark, features, store, layers.read("gold", "anomalies"), stamp)
+    detections = layers.append(new, "gold", "anomalies")
+    layers.overwrite(anomaly_ops.shared_anomalies(detections), "shared", "gold_anomalies")
     curated = layers.read("gold", "gold_consumption_curated")
     share.publish_share(spark, {"gold_consumption_curated": curated,
                                 "gold_anomalies": layers.read("shared", "gold_anomalies")},

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.sources.store import append_table, replace_table
+from meterflow.sources.store import append_rows, declare_table, switch_table
 
 TABLES = {
     ("bronze", "consumption_raw"): "household_id BIGINT, mpan_id STRING, interval_start_ts TIMESTAMP, kwh DOUBLE, "
@@ -45,9 +45,6 @@ class Layers:
     def name(self, layer: str, table: str) -> str:
         return f"{self.database(layer)}.{table}"
 
-    def path(self, layer: str, table: str) -> str:
-        return os.path.join(self.root, layer, table)
-
     def create(self) -> Layers:
         """Create the layer databases and tables, or point existing names at this root.
 
@@ -57,26 +54,19 @@ class Layers:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} "
                            f"LOCATION '{os.path.join(self.root, layer)}'")
         for (layer, table), ddl in TABLES.items():
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({ddl}) USING parquet "
-                           f"LOCATION '{self.path(layer, table)}'")
-            self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET LOCATION '{self.path(layer, table)}'")
-            self.spark.catalog.refreshTable(self.name(layer, table))
+            declare_table(self.spark, self.name(layer, table), ddl, os.path.join(self.root, layer, table))
         return self
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, table))
+        return self.spark.table(self.name(layer, table))
 
     def append(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Append rows with no duplicate check."""
-        out = append_table(self.spark, df, self.path(layer, table))
-        self.spark.catalog.refreshTable(self.name(layer, table))
-        return out
+        return append_rows(self.spark, df, self.name(layer, table))
 
     def overwrite(self, df: DataFrame, layer: str, table: str) -> DataFrame:
-        """Replace a table's rows; the old ones stay readable until the new ones are complete."""
-        out = replace_table(self.spark, df, self.path(layer, table))
-        self.spark.catalog.refreshTable(self.name(layer, table))
-        return out
+        """Replace a table's rows at once; queries see the old ones until the new ones are complete."""
+        return switch_table(self.spark, df, self.name(layer, table))
 
     def overwrite_evolving(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Replace rows keeping the declared columns first and adding any new ones (schema merge)."""

@@ -1,8 +1,8 @@
 """Table replacement and incremental maintenance: what is rewritten, and what a failure leaves."""
 
+import contextlib
 import datetime as dt
-import glob
-import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterflow.operators import refine
 from meterflow.operators.detectors import detector_input, stuck_meters
 from meterflow.plans import incremental
-from meterflow.sources.store import replace_table
+from meterflow.sources.store import declare_table, replace_table, switch_partitions, switch_table
 from meterflow.sources.tables import READINGS_DDL
 
 
@@ -20,10 +20,6 @@ def readings(spark, days, meters, kwh=1.0, delivered=5):
          for d in days for m in meters for h in range(3)], READINGS_DDL)
 
 
-def files(path):
-    return {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{path}/**/part-*", recursive=True)}
-
-
 def test_replace_reads_its_own_table_and_survives_a_failure(spark, tmp_path):
     path = str(tmp_path / "table")
     replace_table(spark, spark.range(5), path)
@@ -36,11 +32,60 @@ def test_replace_reads_its_own_table_and_survives_a_failure(spark, tmp_path):
     assert spark.read.parquet(path).count() == 5
 
 
+def test_a_stopped_replacement_leaves_the_old_rows(spark, tmp_path, monkeypatch):
+    """Stops each replacement before each of its catalog commands."""
+    name, kept = f"switched_{uuid.uuid4().hex[:8]}", f"kept_{uuid.uuid4().hex[:8]}"
+    declare_table(spark, name, "id BIGINT, part STRING", f"{tmp_path}/parts", ["part"])
+    declare_table(spark, kept, "id BIGINT", f"{tmp_path}/kept")
+    parts = ["a b", "é=/1", None]
+
+    def rows(shift):
+        return spark.createDataFrame([(n + shift, part) for n, part in enumerate(parts)], "id BIGINT, part STRING")
+
+    switch_partitions(spark, rows(0), name)
+    switch_table(spark, spark.range(3), kept)
+    run, left = type(spark).sql, []
+
+    def stopping(session, query, *args, **kwargs):
+        if query.startswith("ALTER"):
+            left[0] -= 1
+            if left[0] < 0:
+                raise InterruptedError
+        return run(session, query, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "sql", stopping)
+    for steps in range(4):
+        left[:] = [steps]
+        with contextlib.suppress(InterruptedError):
+            switch_partitions(spark, rows(10), name)
+        found = {r.part: r.id for r in spark.table(name).collect()}
+        assert found.keys() == set(parts) and sum(v >= 10 for v in found.values()) == steps
+        left[:] = [99]
+        switch_partitions(spark, rows(0), name)
+    left[:] = [0]
+    with pytest.raises(InterruptedError):
+        switch_table(spark, spark.table(kept).select((F.col("id") + 5).alias("id")), kept)
+    assert sorted(r.id for r in spark.table(kept).collect()) == [0, 1, 2]
+
+
+def test_a_new_session_finds_the_newest_version(spark, tmp_path):
+    name = f"found_{uuid.uuid4().hex[:8]}"
+    declare_table(spark, name, "id BIGINT", f"{tmp_path}/t")
+    for n in (3, 5):
+        switch_table(spark, spark.range(n), name)
+    spark.sql(f"DROP TABLE {name}")
+    declare_table(spark, name, "id BIGINT", f"{tmp_path}/t")
+    assert spark.table(name).count() == 5
+
+
 def test_merge_rewrites_only_touched_days_and_buckets(spark, tmp_path):
-    silver, daily = str(tmp_path / "silver"), str(tmp_path / "daily")
+    silver, daily = (f"{name}_{uuid.uuid4().hex[:8]}" for name in ("silver", "daily"))
+    incremental.declare_silver(spark, silver, f"{tmp_path}/silver")
+    incremental.declare_daily(spark, daily, f"{tmp_path}/daily")
     old = readings(spark, range(1, 5), range(40))
-    incremental.write_daily(spark, incremental.write_silver(spark, old, silver), daily)
-    before = {p: files(p) for p in (silver, daily)}
+    incremental.merge_into_silver(spark, old, silver)
+    incremental.refresh_daily(spark, silver, daily, old)
+    before = {name: set(spark.table(name).inputFiles()) for name in (silver, daily)}
     batch = readings(spark, [2], [7], kwh=3.0, delivered=6)
     incremental.merge_into_silver(spark, batch, silver)
     # A total that the batch doesn't touch is carried over, not computed anew.
@@ -48,9 +93,9 @@ def test_merge_rewrites_only_touched_days_and_buckets(spark, tmp_path):
               incremental.refresh_daily(spark, silver, daily, batch).collect()}
     assert totals == {(f"m{m}", d): 9.0 if (m, d) == (7, 2) else 3.0 for d in range(1, 5) for m in range(40)}
     latest = refine.dedupe_latest(old.unionByName(batch))
-    assert sorted(map(str, spark.read.parquet(silver).select(latest.columns).collect())) == sorted(map(str, latest.collect()))
-    for path, known in before.items():
-        changed = {os.path.dirname(p) for p, _ in known.items() ^ files(path).items()}
+    assert sorted(map(str, spark.table(silver).select(latest.columns).collect())) == sorted(map(str, latest.collect()))
+    for name, known in before.items():
+        changed = {"/".join(file.split("/")[-3:-1]) for file in known ^ set(spark.table(name).inputFiles())}
         assert len(changed) == 1 and "slot_date=2024-01-02" in changed.pop()
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -56,9 +57,37 @@ def test_first_arrival_dedupe_with_restart(spark, tmp_path):
     assert got == {("a", 1, 0): 3.0, ("b", 4, 0): 1.0, ("a", 2, 0): 6.0}
 
 
+def test_streams_go_on_after_a_first_batch_without_rows_to_keep(spark, tmp_path):
+    """A first batch without slots or alerts, and what a write that crashed leaves: a folder without data."""
+    folder = str(tmp_path)
+    nothing = spark.createDataFrame([(1, "a", None, 1.0, "f0", t(1, 0), True)], READINGS_DDL)
+    batches = [nothing.limit(0), nothing, *(spark.createDataFrame(rows, READINGS_DDL) for rows in DELIVERIES)]
+    registry = spark.createDataFrame([("a", "S1"), ("b", "S2")], "mpan_id STRING, supplier STRING")
+    taxonomy = spark.createDataFrame([("theft", "Theft", "Energy theft")], "id STRING, label STRING, description STRING")
+    everything = spark.createDataFrame([r for d in DELIVERIES for r in d], READINGS_DDL)
+    model = fit_forest(model_features(refine.dedupe_latest(everything)), 5, 4, 1, 0.5).forest
+    silver, live = f"silver_{uuid.uuid4().hex[:8]}", f"live_{uuid.uuid4().hex[:8]}"
+    incremental.declare_silver(spark, silver, f"{folder}/silver")
+    for name in ("emitted", "progress", "alerts", "live/alerts"):
+        os.makedirs(f"{folder}/{name}/_temporary/0")
+    monitor = jobs.SettlementMonitor(registry, live, f"{folder}/live")
+    sinks = [jobs.FirstArrivalDedupe(f"{folder}/emitted", f"{folder}/progress"), jobs.LatestWinsUpsert(silver),
+             jobs.AlertScorer(model, 0.0, taxonomy, f"{folder}/alerts"), monitor]
+    for batch_id, batch in enumerate(batches):
+        for sink in sinks:
+            sink(batch, batch_id)
+    latest = refine.dedupe_latest(everything)
+    assert spark.read.parquet(f"{folder}/emitted").count() == 3
+    assert spark.table(silver).filter("interval_start_ts IS NOT NULL").count() == latest.count()
+    assert spark.read.parquet(f"{folder}/alerts").count() == latest.count()
+    assert sorted(map(str, monitor.accuracy(spark).drop("below_target").collect())) == \
+        sorted(map(str, settlement_accuracy(latest, registry).collect()))
+
+
 def test_latest_wins_upsert_is_replay_safe(spark, tmp_path):
     folder = str(tmp_path)
-    silver, ckpt = os.path.join(folder, "silver"), os.path.join(folder, "ckpt")
+    silver, ckpt = f"silver_{uuid.uuid4().hex[:8]}", os.path.join(folder, "ckpt")
+    incremental.declare_silver(spark, silver, os.path.join(folder, "silver"))
     src = os.path.join(folder, "incoming")
     for i in range(3):
         deliver(spark, folder, i)
@@ -67,7 +96,7 @@ def test_latest_wins_upsert_is_replay_safe(spark, tmp_path):
     incremental.merge_into_silver(spark, replay, silver)
     everything = spark.createDataFrame([r for d in DELIVERIES for r in d], READINGS_DDL)
     expected = sorted(map(str, refine.dedupe_latest(everything).collect()))
-    got = sorted(map(str, spark.read.parquet(silver).drop("slot_date").select(*everything.columns).collect()))
+    got = sorted(map(str, spark.table(silver).select(*everything.columns).collect()))
     assert got == expected
 
 
@@ -117,7 +146,7 @@ def test_live_settlement_ignores_order_and_replays(spark, tmp_path):
     batches = [spark.createDataFrame(d, READINGS_DDL) for d in DELIVERIES] + [gone]
     expected = settlement_accuracy(refine.dedupe_latest(everything.unionByName(gone)), registry).collect()
     for i, order in enumerate(([0, 1, 2, 3], [3, 1, 0, 2], [0, 3, 3, 1, 2, 0])):
-        monitor = jobs.SettlementMonitor(registry, str(tmp_path / f"m{i}"))
+        monitor = jobs.SettlementMonitor(registry, f"live_{uuid.uuid4().hex[:8]}", str(tmp_path / f"m{i}"))
         for batch_id, k in enumerate(order):
             monitor(batches[k], batch_id)
         got = monitor.accuracy(spark)
