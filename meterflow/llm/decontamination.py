@@ -46,7 +46,8 @@ def template(text: Column) -> Column:
 
 def window_hash(window: Column, words: Column) -> Column:
     """The hash of a window of template words; one of placeholders alone says nothing without its own ``words``."""
-    return F.when(window.rlike(r"[^#@~ ]"), F.xxhash64(window)).otherwise(F.xxhash64(F.array_join(words, " ")))
+    return F.when(F.ltrim(window, F.lit(SLOTS + " ")) != "", F.xxhash64(window)).otherwise(
+        F.xxhash64(F.array_join(words, " ")))
 
 
 def document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
