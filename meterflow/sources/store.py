@@ -14,6 +14,7 @@ import datetime as dt
 import os
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,7 +122,7 @@ def switch_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 def switch_partitions(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Replace only the partitions that ``df`` has rows for; returns the whole table.
 
-    They are switched one after another. Each holds its old or its new rows at any time, so a run that stopped
+    They are switched one by one, a few at a time. Each holds its old or its new rows at any time, so a run that stopped
     half-way is completed by running it again.
     """
     new = _version(os.path.dirname(_location(spark, name)))
@@ -129,16 +130,18 @@ def switch_partitions(spark: SparkSession, df: DataFrame, name: str) -> DataFram
     df.write.partitionBy(*parts).parquet(new)
     written_to = {unquote(os.path.dirname(file)) for file in spark.read.schema(df.schema).parquet(new).inputFiles()}
     known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    added = []
+    added, moved = [], []
     for folder in sorted(written_to):
         partition = "/".join(folder.split("/")[-len(parts):])
         values = [unquote(part.split("=", 1)[1]) for part in partition.split("/")]
         spec = ", ".join(f"{part} = " + ("NULL" if value == "__HIVE_DEFAULT_PARTITION__" else f"'{value}'")
                          for part, value in zip(parts, values, strict=True))
         if partition in known:
-            spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{folder}'")
+            moved.append(f"PARTITION ({spec}) SET LOCATION '{folder}'")
         else:
             added.append(f"PARTITION ({spec}) LOCATION '{folder}'")
+    with ThreadPoolExecutor(8) as commands:
+        list(commands.map(lambda command: spark.sql(f"ALTER TABLE {name} {command}"), moved))
     if added:
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
     return spark.table(name)
