@@ -20,6 +20,8 @@ SLOT_MICROS = SLOT_SECONDS * 1_000_000
 
 # Scale used for exact sums of kWh, which carry at most four decimals.
 KWH_SCALE = 10_000
+#: A thousand times what the largest grid connection can draw in half an hour.
+HUGE_KWH = 1e9
 
 # Schema of one case trail entry; `note` is optional in stored JSON.
 ACTION_ENTRY = T.StructType([
@@ -101,12 +103,16 @@ def exact_kwh_sum(kwh) -> Column:
 
     Values are summed as scaled 64-bit integers (exact and order independent,
     so results never depend on partitioning), NULL is ignored, NaN anywhere
-    makes NaN, and an all-NULL group gives NULL.
+    makes NaN, and an all-NULL group gives NULL. Values from ``HUGE_KWH`` on,
+    infinite ones included, don't fit such integers and are added as doubles.
     """
     c = _col(kwh)
-    scaled = F.sum(F.when(~F.isnan(c), F.round(c * KWH_SCALE).cast("long")))
+    huge = F.abs(c) >= HUGE_KWH
+    exact = F.sum(F.when(~F.isnan(c) & ~huge, F.round(c * KWH_SCALE).cast("long"))) / F.lit(float(KWH_SCALE))
+    rest = F.sum(F.when(~F.isnan(c) & huge, c))
     has_nan = F.max(F.isnan(c).cast("int")) == 1
-    return F.when(has_nan, F.lit(float("nan"))).otherwise(scaled / F.lit(float(KWH_SCALE)))
+    return F.when(has_nan, F.lit(float("nan"))).otherwise(F.when(rest.isNull(), exact).otherwise(
+        rest + F.coalesce(exact, F.lit(0.0))))
 
 
 def anomaly_type(score) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.columns import anomaly_type, masked_meter, severity
@@ -79,3 +79,30 @@ def anomaly_case_funnel(anomalies: DataFrame, cases: DataFrame) -> DataFrame:
     rc = F.coalesce("resolved_cases", F.lit(0))
     return out.select("anomaly_type", "detections", lc.alias("linked_cases"), rc.alias("resolved_cases"),
                       F.when(lc > 0, rc / lc).alias("resolved_share"))
+
+
+SEVERITIES = ["low", "medium", "high"]
+
+
+def anomaly_incidents(anomalies: DataFrame, hours: float = 24) -> DataFrame:
+    """Chains of one meter's detections that each follow the one before within ``hours``.
+
+    Detections are first merged per meter and slot, so a meter that was scored again and again, or a
+    masked id that many meters share, is ordered by its slots only.
+    """
+    score = F.col("anomaly_score")
+    rank = sum((F.when(F.col("severity") == name, i + 1).otherwise(0) for i, name in enumerate(SEVERITIES)), F.lit(0))
+    slots = (anomalies.withColumn("mpan_id", F.trim("mpan_id")).filter("mpan_id <> '' AND interval_start_ts IS NOT NULL")
+             .groupBy("mpan_id", "interval_start_ts")
+             .agg(F.count("*").alias("n"), F.collect_set("anomaly_type").alias("types"), F.max(rank).alias("rank"),
+                  F.max(F.when(~F.isnan(score), score)).alias("peak"), F.min("created_at").alias("created")))
+    order = Window.partitionBy("mpan_id").orderBy("interval_start_ts")
+    since = F.unix_micros("interval_start_ts") - F.unix_micros(F.lag("interval_start_ts").over(order))
+    begins = slots.withColumn("_begins", F.when(since <= int(hours * 3_600_000_000), 0).otherwise(1))
+    chains = begins.withColumn("_chain", F.sum("_begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    severity = F.get(F.array(*map(F.lit, SEVERITIES)), F.max("rank") - 1)
+    return chains.groupBy("mpan_id", "_chain").agg(
+        F.min("interval_start_ts").alias("first_ts"), F.max("interval_start_ts").alias("last_ts"),
+        F.count("*").alias("slots"), F.sum("n").alias("detections"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("types")))).alias("anomaly_types"),
+        severity.alias("severity"), F.max("peak").alias("peak_score"), F.min("created").alias("raised_at")).drop("_chain")

@@ -113,3 +113,43 @@ def meter_churn(delivered: DataFrame, registry: DataFrame) -> DataFrame:
             .filter(F.col("_reads") > 0)
             .select("day", "fleet", "started", "stopped", "started_registered",
                     (F.col("started") - F.col("started_registered")).alias("started_unregistered"), "registered"))
+
+
+def registry_reconciliation(latest: DataFrame, registry: DataFrame) -> DataFrame:
+    """Meters whose readings and registry row disagree, per kind of disagreement, with the energy it concerns.
+
+    Readings are added up per stored id and household before they meet the registry.
+    """
+    meter = F.trim("mpan_id")
+    held = (latest.filter(meter != "").groupBy(meter.alias("meter"), (F.col("mpan_id") != meter).alias("padded"), "household_id")
+            .agg(F.count("*").alias("n"), exact_kwh_sum(F.when(is_number("kwh"), F.col("kwh"))).alias("kwh")))
+    known = registry.select(F.col("mpan_id").alias("_id"), F.col("household_id").alias("_household"),
+                            (F.coalesce(F.trim("supplier"), F.lit("")) == "").alias("_unsupplied"))
+    issues = {"unregistered": F.col("_id").isNull(), "silent": F.col("meter").isNull(),
+              "padded_id": F.col("_id").isNotNull() & F.col("padded"),
+              "other_household": F.col("household_id") != F.col("_household"),
+              "no_supplier": F.col("_unsupplied") & F.col("meter").isNotNull()}
+    found = F.array_compact(F.array(*(F.when(condition, F.lit(name)) for name, condition in issues.items())))
+    return (held.join(known, F.col("meter") == F.col("_id"), "full_outer")
+            .select(F.coalesce("meter", "_id").alias("mpan_id"), F.explode(found).alias("issue"), "n", "kwh")
+            .groupBy("mpan_id", "issue").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("readings"),
+                                             F.coalesce(exact_kwh_sum("kwh"), F.lit(0.0)).alias("kwh")))
+
+
+def settlement_run(series: DataFrame, registry: DataFrame) -> DataFrame:
+    """Energy per supplier and slot of gap-free series, split by how it is known; the supplier NULL has the rest.
+
+    Delivered energy has four decimals and is summed exactly; estimates of filled slots have any number of them.
+    """
+    suppliers = registry.select(F.col("mpan_id").alias("_id"), "supplier")
+    kind = F.when(F.col("filled"), "filled").when(F.col("is_actual"), "actual").otherwise("estimated")
+
+    def energy(name: str) -> Column:
+        add = F.sum if name == "filled" else exact_kwh_sum
+        return F.coalesce(add(F.when(kind == name, F.col("kwh"))), F.lit(0.0)).alias(f"{name}_kwh")
+
+    total = F.col("actual_kwh") + F.col("estimated_kwh") + F.col("filled_kwh")
+    return (series.join(suppliers, F.col("mpan_id") == F.col("_id"), "left").groupBy("supplier", "interval_start_ts")
+            .agg(F.count("*").alias("meters"), *map(energy, ["actual", "estimated", "filled"]))
+            .withColumn("total_kwh", total)
+            .withColumn("accuracy", F.when(F.col("total_kwh") != 0, F.col("actual_kwh") / F.col("total_kwh"))))

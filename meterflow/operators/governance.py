@@ -68,29 +68,24 @@ def audit_search(log: DataFrame, text: str, limit: int = 100) -> DataFrame:
     return ranked_top(hits, audit_order(), limit, ["event_time", "user_identity", "role", "object"])
 
 
-def read_as_role(role: str | None, dataset: str, *, settlement: DataFrame | None = None,
-                 research: DataFrame | None = None, anomalies: DataFrame | None = None,
-                 share: DataFrame | None = None) -> DataFrame:
-    """The dataset shape a role may read; anything else raises ``PermissionError``.
+def shape_for_role(role: str | None, dataset: str) -> str:
+    """Which shape of a dataset a role may read; anything else raises ``PermissionError``.
 
     readings: settlement analysts get the settlement view, market monitors and
     research analysts the research view. anomalies: settlement analysts and
     market monitors. share: share recipients get the published manifest.
     """
     policy = {
-        ("SETTLEMENT_ANALYST", "readings"): settlement,
-        ("MARKET_MONITOR", "readings"): research,
-        ("RESEARCH_ANALYST", "readings"): research,
-        ("SETTLEMENT_ANALYST", "anomalies"): anomalies,
-        ("MARKET_MONITOR", "anomalies"): anomalies,
-        ("SHARE_RECIPIENT", "share"): share,
+        ("SETTLEMENT_ANALYST", "readings"): "settlement",
+        ("MARKET_MONITOR", "readings"): "research",
+        ("RESEARCH_ANALYST", "readings"): "research",
+        ("SETTLEMENT_ANALYST", "anomalies"): "anomalies",
+        ("MARKET_MONITOR", "anomalies"): "anomalies",
+        ("SHARE_RECIPIENT", "share"): "share",
     }
     if (role, dataset) not in policy:
         raise PermissionError(f"role {role!r} may not read {dataset!r}")
-    df = policy[(role, dataset)]
-    if df is None:
-        raise ValueError(f"dataset {dataset!r} was not supplied")
-    return df
+    return policy[(role, dataset)]
 
 
 def apply_row_policy(latest: DataFrame, registry: DataFrame, role: str,

@@ -256,12 +256,13 @@ def market_aggregates(daily: DataFrame, registry: DataFrame) -> DataFrame:
 def research_aggregates(latest: DataFrame, registry: DataFrame, min_meters: int = 5) -> DataFrame:
     """Region-week aggregates; groups with fewer than ``min_meters`` meters are suppressed."""
     reg = registry.filter(F.col("region").isNotNull()).select(F.col("mpan_id").alias("_rm"), "region")
-    readings = latest.filter(F.col("interval_start_ts").isNotNull())
-    joined = readings.join(reg, F.col("mpan_id") == F.col("_rm"), "inner")
     week = F.to_date(F.date_trunc("week", "interval_start_ts"))
-    out = (joined.groupBy("region", week.alias("week_start"))
-           .agg(F.count_distinct("mpan_id").alias("meters"), F.count(F.lit(1)).alias("readings"),
-                exact_kwh_sum("kwh").alias("total_kwh"), F.count("kwh").alias("_values")))
+    # One row per meter and week meets the registry, not one per reading.
+    weeks = (latest.filter(F.col("interval_start_ts").isNotNull()).groupBy("mpan_id", week.alias("week_start"))
+             .agg(F.count(F.lit(1)).alias("_readings"), exact_kwh_sum("kwh").alias("_kwh"), F.count("kwh").alias("_n")))
+    out = (weeks.join(reg, F.col("mpan_id") == F.col("_rm"), "inner").groupBy("region", "week_start")
+           .agg(F.count(F.lit(1)).alias("meters"), F.sum("_readings").alias("readings"),
+                exact_kwh_sum("_kwh").alias("total_kwh"), F.sum("_n").alias("_values")))
     return (out.filter(F.col("meters") >= min_meters)
             .select("region", "week_start", "meters", "readings", "total_kwh",
                     F.when(F.col("_values") > 0, F.col("total_kwh") / F.col("_values")).alias("mean_kwh")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions.columns import SLOT_MICROS, exact_kwh_sum, is_number
+from meterflow.functions.columns import HUGE_KWH, SLOT_MICROS, exact_kwh_sum, is_number
 from meterflow.operators.detectors import reading_gaps, stuck_meters
 from meterflow.operators.refine import LATEST_ORDER
 from meterflow.session import shared_root
@@ -80,8 +80,8 @@ def _per_supplier_day(meter_days: DataFrame, registry: DataFrame, *keys: str) ->
 
 
 def _exact(kwh: Column) -> Column:
-    """kWh as a decimal, so that sums don't depend on their order; 0 unless it is a number."""
-    return F.when(is_number(kwh), kwh.cast(KWH)).otherwise(F.lit(0).cast(KWH))
+    """kWh as a decimal, so that sums don't depend on their order; 0 unless it is a number below ``HUGE_KWH``."""
+    return F.when(is_number(kwh) & (F.abs(kwh) < HUGE_KWH), kwh.cast(KWH)).otherwise(F.lit(0).cast(KWH))
 
 
 def _share(part: Column, total: Column) -> Column:

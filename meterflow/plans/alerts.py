@@ -206,3 +206,23 @@ SELECT d.anomaly_type, d.detections, coalesce(l.linked_cases, 0) AS linked_cases
        CASE WHEN coalesce(l.linked_cases, 0) > 0 THEN l.resolved_cases / l.linked_cases END AS resolved_share
 FROM d LEFT JOIN l ON d.anomaly_type IS NOT DISTINCT FROM l.anomaly_type
 """
+
+
+def anomaly_incidents(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored detections merged into one incident per meter and event."""
+    return ops.anomaly_incidents(_anomalies(spark, tables))
+
+
+ANOMALY_INCIDENTS_SQL = """
+WITH d AS (SELECT * REPLACE (trim(mpan_id, ' ') AS mpan_id) FROM anomalies WHERE trim(mpan_id, ' ') <> ''),
+b AS (SELECT *, CASE WHEN interval_start_ts - lag(interval_start_ts) OVER w <= INTERVAL 24 HOUR THEN 0 ELSE 1 END AS begins
+      FROM d WINDOW w AS (PARTITION BY mpan_id ORDER BY interval_start_ts)),
+c AS (SELECT *, sum(begins) OVER (PARTITION BY mpan_id ORDER BY interval_start_ts) AS chain FROM b)
+SELECT mpan_id, min(interval_start_ts) AS first_ts, max(interval_start_ts) AS last_ts,
+       count(DISTINCT interval_start_ts) AS slots, count(*) AS detections,
+       list_sort(list(DISTINCT anomaly_type)) AS anomaly_types,
+       CASE WHEN bool_or(severity = 'high') THEN 'high' WHEN bool_or(severity = 'medium') THEN 'medium'
+            WHEN bool_or(severity = 'low') THEN 'low' END AS severity,
+       max(anomaly_score) FILTER (NOT isnan(anomaly_score)) AS peak_score, min(created_at) AS raised_at
+FROM c GROUP BY mpan_id, chain
+"""

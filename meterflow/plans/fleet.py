@@ -91,3 +91,38 @@ SELECT day, (SELECT count(*) FROM m WHERE d0 <= day AND d1 >= day) AS fleet,
         WHERE CAST(registered_at AT TIME ZONE 'UTC' AS DATE) <= day) AS registered
 FROM d
 """
+
+
+def registry_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Meters left out of settlement, or credited wrongly, because readings and registry disagree."""
+    return fleet.registry_reconciliation(latest_readings(spark, tables), registry(spark, tables))
+
+
+REGISTRY_RECONCILIATION_SQL = f"""
+WITH l AS (SELECT trim(mpan_id, ' ') AS m, mpan_id, household_id, kwh FROM ({LATEST_READINGS_SQL}) WHERE trim(mpan_id, ' ') <> ''),
+j AS (SELECT l.*, r.mpan_id AS id, r.household_id AS household, coalesce(trim(r.supplier, ' '), '') = '' AS unsupplied
+      FROM l LEFT JOIN meter_registry r ON l.m = r.mpan_id),
+i AS (SELECT *, 'unregistered' AS issue FROM j WHERE id IS NULL
+      UNION ALL SELECT *, 'padded_id' FROM j WHERE id IS NOT NULL AND m <> mpan_id
+      UNION ALL SELECT *, 'other_household' FROM j WHERE household_id <> household
+      UNION ALL SELECT *, 'no_supplier' FROM j WHERE id IS NOT NULL AND unsupplied)
+SELECT m AS mpan_id, issue, count(*) AS readings,
+       coalesce(sum(kwh::DECIMAL(18,4)) FILTER (NOT isnan(kwh)), 0)::DOUBLE AS kwh FROM i GROUP BY 1, 2
+UNION ALL SELECT mpan_id, 'silent', 0, 0 FROM meter_registry WHERE mpan_id NOT IN (SELECT m FROM l)
+"""
+
+
+def settlement_run(spark: SparkSession, tables: str) -> DataFrame:
+    """Each supplier's energy in every half hour, missing slots covered by estimates."""
+    return fleet.settlement_run(complete_half_hourly_series(spark, tables), registry(spark, tables))
+
+
+SETTLEMENT_RUN_SQL = f"""
+SELECT *, CASE WHEN total_kwh <> 0 THEN actual_kwh / total_kwh END AS accuracy FROM (
+  SELECT *, actual_kwh + estimated_kwh + filled_kwh AS total_kwh FROM (
+    SELECT supplier, interval_start_ts, count(*) AS meters,
+           sum(CASE WHEN NOT filled AND is_actual THEN kwh::DECIMAL(18,4) ELSE 0 END)::DOUBLE AS actual_kwh,
+           sum(CASE WHEN NOT filled AND is_actual IS NOT TRUE THEN kwh::DECIMAL(18,4) ELSE 0 END)::DOUBLE AS estimated_kwh,
+           sum(CASE WHEN filled THEN kwh ELSE 0 END) AS filled_kwh
+    FROM ({COMPLETE_HALF_HOURLY_SERIES_SQL}) s LEFT JOIN meter_registry r ON s.mpan_id = r.mpan_id GROUP BY 1, 2))
+"""

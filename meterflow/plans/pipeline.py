@@ -22,7 +22,7 @@ from meterflow.plans.sql import LATEST_READINGS_SQL
 from meterflow.session import configure, shared_root, work_dir
 from meterflow.sources import files, layout, share
 from meterflow.sources.layers import Layers
-from meterflow.sources.store import write_table
+from meterflow.sources.store import write_table, written
 from meterflow.sources.tables import READING_COLUMNS, anomalies, readings
 
 SETTLEMENT_VIEW = "v_settlement_consumption"
@@ -121,14 +121,8 @@ RESEARCH_VIEW_SQL = f"SELECT tokenized_mpan AS mpan_display, interval_start_ts,
 def read_as_role(spark: SparkSession, tables: str, role: str = "MARKET_MONITOR",
                  dataset: str = "readings") -> DataFrame:
     """What ``role`` may read of ``dataset``; refused combinations raise ``PermissionError``."""
-    layers, _ = _gold(spark, tables, "roles")
-    create_views(spark, layers)
-    share_df = None
-    if dataset == "share":
-        share_df = publish_share(spark, tables)
-    return governance.read_as_role(role, dataset, settlement=spark.table(SETTLEMENT_VIEW),
-                                   research=spark.table(RESEARCH_VIEW), anomalies=anomalies(spark, tables),
-                                   share=share_df)
+    shapes = {"settlement": settlement_view, "research": research_view, "anomalies": anomalies, "share": publish_share}
+    return shapes[governance.shape_for_role(role, dataset)](spark, tables)
 
 
 READ_AS_ROLE_SQL = RESEARCH_VIEW_SQL
@@ -137,15 +131,13 @@ READ_AS_ROLE_SQL = RESEARCH_VIEW_SQL
 def validate_readings(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Quality tags on every delivered reading, split into a table of valid rows and a quarantine.
 
-    Both are written under ``out``: ``valid`` for the next step and ``quarantine`` with the reasons.
+    One write under ``out`` sorts them: ``is_valid=true`` is for the next step, ``is_valid=false`` the quarantine.
     """
     configure(spark)
     tagged = refine.validate_readings(readings(spark, tables))
-    folder = out or work_dir(spark, "quality")
-    valid, quarantine = os.path.join(folder, "valid"), os.path.join(folder, "quarantine")
-    write_table(tagged.filter("is_valid"), valid)
-    write_table(tagged.filter("NOT is_valid"), quarantine)
-    return spark.read.parquet(valid).unionByName(spark.read.parquet(quarantine))
+    path = os.path.join(out or work_dir(spark, "quality"), "readings")
+    tagged.write.partitionBy("is_valid").parquet(path)
+    return spark.read.schema(tagged.schema).parquet(path)
 
 
 VALIDATE_READINGS_SQL = """
@@ -232,6 +224,18 @@ def compact_readings(spark: SparkSession, tables: str, rows_per_file: int = 1_00
 COMPACT_READINGS_SQL = "SELECT * FROM meter_readings"
 
 
+def optimize_gold(spark: SparkSession, tables: str) -> DataFrame:
+    """Lay out gold readings by time and meter and detections by creation time; report the files of each day."""
+    configure(spark)
+    folder = work_dir(spark, "upkeep")
+    stored = {"consumption_half_hourly": latest_readings(spark, tables), "anomalies": anomalies(spark, tables)}
+    stored = {name: written(rows, os.path.join(folder, name)) for name, rows in stored.items()}
+    readings_laid = layout.cluster_readings(spark, stored["consumption_half_hourly"], f"{folder}/consumption_half_hourly")
+    anomalies_laid = layout.cluster_by_time(spark, stored["anomalies"], f"{folder}/anomalies", "created_at")
+    return layout.files_per_day(readings_laid, "consumption_half_hourly", "interval_start_ts").unionByName(
+        layout.files_per_day(anomalies_laid, "anomalies", "created_at"))
+
+
 def share_datasets(spark: SparkSession, tables: str, name: str = "share") -> tuple[str, dict]:
     layers, _ = _gold(spark, tables, name)
     curated = layers.read("gold", "gold_consumption_curated")

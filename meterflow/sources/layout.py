@@ -41,7 +41,31 @@ def cluster_readings(spark: SparkSession, latest: DataFrame, path: str, rows_per
         return (rows.withColumn("_strip", day_strip(rows, math.isqrt(files))).repartitionByRange(files, *order)
                 .sortWithinPartitions(*order).drop("_strip"))
 
-    return replace_table(spark, latest, path, arrange=arrange)
+    # A file's range of meters is wide where few meters report; Bloom filters rule the others out.
+    return replace_table(spark, latest, path, arrange=arrange, options={"parquet.bloom.filter.enabled#mpan_id": "true"})
+
+
+def cluster_by_time(spark: SparkSession, df: DataFrame, path: str, time: str, rows_per_file: int = 1_000_000,
+                    min_files: int = 16) -> DataFrame:
+    """Rewrite rows in the order of ``time``, so that a day's rows lie in neighbouring files. Rows are unchanged.
+
+    Rows of one instant are told apart by a hash, so a run that stamps all of its rows alike fills several files.
+    """
+    def arrange(rows: DataFrame) -> DataFrame:
+        files = max(min_files, math.ceil(rows.count() / rows_per_file))
+        return (rows.withColumn("_rest", F.xxhash64(*rows.columns)).repartitionByRange(files, time, "_rest")
+                .sortWithinPartitions(time).drop("_rest"))
+
+    return replace_table(spark, df, path, arrange=arrange)
+
+
+def files_per_day(table: DataFrame, name: str, time: str) -> DataFrame:
+    """Per UTC day of ``time``, the rows and the files that hold any of them, beside all files with rows."""
+    file = F.col("_metadata.file_path")
+    per_file = table.groupBy(F.to_date(time).alias("day"), file.alias("file")).agg(F.count("*").alias("rows"))
+    total = per_file.agg(F.count_distinct("file").alias("table_files"))
+    return (per_file.groupBy("day").agg(F.sum("rows").alias("row_count"), F.count("*").alias("files"))
+            .crossJoin(F.broadcast(total)).select(F.lit(name).alias("table_name"), "day", "row_count", "files", "table_files"))
 
 
 def compact_table(spark: SparkSession, df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> DataFrame:

@@ -49,7 +49,8 @@ def _rename(spark: SparkSession, path: str, to: str) -> None:
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None,
                   max_records_per_file: int | None = None,
-                  arrange: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                  arrange: Callable[[DataFrame], DataFrame] | None = None,
+                  options: dict[str, str] | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df``; returns the table read back.
 
     The old files stay beside the table as ``<path>.replaced-<id>``, to go back to or to delete; this
@@ -60,7 +61,7 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: l
     if arrange:
         df.write.parquet(staged)
         df = arrange(spark.read.parquet(staged))
-    writer = df.write.partitionBy(*partition_by or [])
+    writer = df.write.partitionBy(*partition_by or []).options(**options or {})
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if _has_files(spark, path):
