@@ -4,16 +4,17 @@ The index maps a 64-bit key of the normalised text to the texts that share it. I
 starts with one bucket and doubles until no bucket holds more than ``bucket_rows`` distinct
 texts; only overfull buckets split. Every step is a DataFrame operation:
 
-1. Copies are folded by comparing whole texts. Spark combines them inside each scan task
-   first, so a text that makes up a third of the corpus leaves each task as one row.
-2. The directory is built from key-prefix counts (at most ``2**MAX_DEPTH`` rows).
-3. Owner tasks take ranges of keys, chain the texts whose keys collide, and write the buckets.
-4. Each document looks its key up and follows the chain to its own text.
+1. The directory is built from the number of distinct keys per key prefix (at most ``2**MAX_DEPTH`` rows).
+2. Owner tasks take the texts of their key range, fold those that are equal byte for byte, and chain the
+   different texts that share a key. Copies are folded inside each scan task first, so a text that makes
+   up a third of the corpus leaves each task as one row.
+3. The buckets are written, one row for each key with its chain.
+4. Each document looks its key up in its bucket and follows the chain to its own text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.texts import lower_ascii, stage, text_or_empty
@@ -45,27 +46,21 @@ def grow_directory(counts: dict[int, int], bucket_rows: int) -> list[tuple[int,
     return [(p, first) for first, free in buckets.items() for p in range(first, first + (1 << free))]
 
 
-def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                bucket_rows: int = 1_000_000) -> DataFrame:
-    """The index over the distinct normalised texts of ``docs``, written to the shared folder.
+def build_index(texts: DataFrame, bucket_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The index over ``texts`` (id, key, body), written to the shared folder, and its directory (prefix, bucket).
 
-    Columns: key, chain (position among texts with this key), text_sha256, keep_id (largest id
-    that has the text), group_size, bucket (the folder that holds the row).
+    Columns of the index: key, chain (text_sha256, keep_id and group_size of each different text with this key;
+    keep_id is the largest id that has it), bucket (the folder that holds the row).
     """
-    rows = docs.select(F.col(f"`{id_col}`").alias("id"), lower_ascii(text_or_empty(text_col)).alias("body"))
-    texts = stage(
-        rows.groupBy(F.xxhash64("body").alias("key"), "body")
-        .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("key", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size"),
-        "distinct-texts")
-    prefix = key_prefix(F.col("key"), MAX_DEPTH)
-    counts = {r.prefix: r["n"] for r in texts.groupBy(prefix.alias("prefix")).agg(
+    prefix = key_prefix(F.col("key"), MAX_DEPTH).alias("prefix")
+    counts = {r.prefix: r["n"] for r in texts.select("key").distinct().groupBy(prefix).agg(
         F.count(F.lit(1)).alias("n")).collect()}
-    directory = docs.sparkSession.createDataFrame(grow_directory(counts, bucket_rows), "prefix int, bucket int")
-    chain = F.row_number().over(Window.partitionBy("key").orderBy("text_sha256"))
-    owned = (texts.repartitionByRange("key").withColumn("chain", chain).withColumn("prefix", prefix)
-             .join(F.broadcast(directory), "prefix").drop("prefix"))
-    return stage(owned.select("key", "chain", "text_sha256", "keep_id", "group_size", "bucket"), "text-index", "bucket")
+    directory = texts.sparkSession.createDataFrame(grow_directory(counts, bucket_rows), "prefix int, bucket int")
+    folded = texts.groupBy("key", "body").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    link = F.struct(F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size")
+    chains = folded.select("key", link.alias("link")).groupBy("key").agg(F.collect_list("link").alias("chain"))
+    placed = chains.repartitionByRange("key").select("*", prefix).join(F.broadcast(directory), "prefix").drop("prefix")
+    return stage(placed, "text-index", "bucket"), directory
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -79,12 +74,17 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Columns: the id column, keep_id, group_size, kept, text_sha256 (of the normalised text).
     """
-    index = build_index(docs, id_col, text_col, bucket_rows).select(
-        "key", "text_sha256", "keep_id", "group_size")
-    body = lower_ascii(text_or_empty(text_col))
-    probes = docs.select(F.col(f"`{id_col}`").alias("id"), body.alias("body")).select(
-        "id", F.xxhash64("body").alias("key"), F.sha2("body", 256).alias("text_sha256"))
+    return look_up(docs.select(F.col(f"`{id_col}`").alias("id"), lower_ascii(text_or_empty(text_col)).alias("body"))
+                   .withColumn("key", F.xxhash64("body")), bucket_rows).withColumnRenamed("id", id_col)
+
+
+def look_up(texts: DataFrame, bucket_rows: int) -> DataFrame:
+    """Index ``texts`` (id, key, body) and find each of them in it. Different texts may share a key."""
+    index, directory = build_index(texts, bucket_rows)
+    probes = texts.select("id", "key", F.sha2("body", 256).alias("text_sha256"),
+                          key_prefix(F.col("key"), MAX_DEPTH).alias("prefix")).join(F.broadcast(directory), "prefix")
+    own = F.filter("chain", lambda link: link.text_sha256 == F.col("text_sha256"))[0]
     # Every probe finds its text; a left join spares Spark a null test that would normalise each text twice.
-    return probes.join(index, ["key", "text_sha256"], "left").select(
-        F.col("id").alias(id_col), "keep_id", "group_size",
-        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    found = probes.join(index, ["bucket", "key"], "left").select("id", "text_sha256", own.alias("own"))
+    return found.select("id", "own.keep_id", "own.group_size", F.col("id").eqNullSafe(F.col("own.keep_id")).alias("kept"),
+                        "text_sha256")
