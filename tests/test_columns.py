@@ -1,6 +1,7 @@
 """Column expressions on hand-built rows, including the edge cases of each rule."""
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import functions as F
 
@@ -74,3 +75,10 @@ def test_report_units_round_half_up_exactly(spark):
     rows = {r.anomaly_id: r for r in report_units(df).collect()}
     assert (rows["a"].score_pct, rows["a"].kwh_2dp, rows["a"].slot_label) == (87, 1.01, "07:30")
     assert rows["b"].score_pct is None and rows["b"].kwh_2dp != rows["b"].kwh_2dp
+
+
+def test_with_meter_token_adds_a_column(spark):
+    from meterflow.functions.columns import with_meter_token
+    rows = with_meter_token(spark.createDataFrame([("2000000000001",), (None,)], "mpan_id string")).collect()
+    wanted = "***" + hashlib.sha256(b"2000000000001").hexdigest()[:4]
+    assert [r.tokenized_mpan for r in rows] == [wanted, None]

@@ -131,3 +131,8 @@ def test_layers_are_idempotent_and_evolve(spark, tmp_path):
     out = layers.overwrite_evolving(silver, "silver", "consumption_cleaned")
     assert out.columns[-1] == "household_id" and out.columns[0] == "mpan_id" and out.count() == 1
     assert spark.table("layers_test_gold.anomalies").count() == 0
+    # A query can replace the table that it reads.
+    name = layers.name("silver", "consumption_cleaned")
+    layers.snapshot_query(f"SELECT * EXCEPT (kwh), kwh + 1 AS kwh FROM {name} UNION ALL SELECT * EXCEPT (kwh), kwh FROM {name}",
+                          "silver", "consumption_cleaned")
+    assert sorted(r.kwh for r in spark.table(name).collect()) == [1.0, 2.0]
