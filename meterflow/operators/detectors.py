@@ -10,28 +10,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions.columns import SLOT_MICROS, is_number, slot_of_day
+from meterflow.functions.columns import HUGE_KWH, KWH_SCALE, SLOT_MICROS, is_number, slot_of_day
 from meterflow.operators.refine import grid_readings
 from meterflow.session import shared_root
 
+SLOTS_A_DAY = 48
+
+
+def join_runs(runs: DataFrame, *keys: str) -> DataFrame:
+    """Merge runs of equal kWh that follow on from each other within ``keys``."""
+    w = Window.partitionBy(*keys).orderBy("run_start")
+    follows = ((F.lag("kwh").over(w) == F.col("kwh"))
+               & (F.unix_micros("run_start") - F.unix_micros(F.lag("run_end").over(w)) == SLOT_MICROS))
+    numbered = (runs.withColumn("_start", F.when(follows, 0).otherwise(1))
+                .withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    return (numbered.groupBy(*keys, "_run")
+            .agg(F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"),
+                 F.sum("slots").cast("int").alias("slots"), F.first("kwh").alias("kwh")).drop("_run"))
+
 
 def stuck_meters(latest: DataFrame, min_slots: int = 6) -> DataFrame:
     """Runs of identical kWh (zeros included) in consecutive slots of one meter.
 
-    A missing slot, a NULL or NaN value, or a different value ends a run.
+    A missing slot, a NULL or NaN value, or a different value ends a run. Runs are found within each
+    day; only those that are long enough or touch midnight are then joined across days.
     """
-    g = grid_readings(latest).select("mpan_id", "interval_start_ts", "kwh")
-    w = Window.partitionBy("mpan_id").orderBy("interval_start_ts")
-    prev_ts = F.lag("interval_start_ts").over(w)
-    prev_kwh = F.lag("kwh").over(w)
-    continues = (is_number("kwh") & prev_kwh.isNotNull() & ~F.isnan(prev_kwh) & (prev_kwh == F.col("kwh"))
-                 & (F.unix_micros("interval_start_ts") - F.unix_micros(prev_ts) == SLOT_MICROS))
-    starts = g.withColumn("_start", F.when(continues, 0).otherwise(1))
-    runs = starts.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    grouped = (runs.filter(is_number("kwh")).groupBy("mpan_id", "_run")
-               .agg(F.min("interval_start_ts").alias("run_start"), F.max("interval_start_ts").alias("run_end"),
-                    F.count(F.lit(1)).cast("int").alias("slots"), F.first("kwh").alias("kwh")))
-    return grouped.filter(F.col("slots") >= min_slots).select("mpan_id", "run_start", "run_end", "slots", "kwh")
+    slots = grid_readings(latest).filter(is_number("kwh")).select(
+        "mpan_id", F.to_date("interval_start_ts").alias("_day"), F.col("interval_start_ts").alias("run_start"),
+        F.col("interval_start_ts").alias("run_end"), F.lit(1).alias("slots"), "kwh")
+    in_day = join_runs(slots, "mpan_id", "_day")
+    at_midnight = (slot_of_day("run_start") == 0) | (slot_of_day("run_end") == SLOTS_A_DAY - 1)
+    runs = join_runs(in_day.filter((F.col("slots") >= min_slots) | at_midnight).drop("_day"), "mpan_id")
+    return runs.filter(F.col("slots") >= min_slots).select("mpan_id", "run_start", "run_end", "slots", "kwh")
 
 
 def meter_day_means(latest: DataFrame) -> DataFrame:
@@ -134,17 +144,83 @@ def profile_outliers(latest: DataFrame, z: float = 3, repeats: int = 3) -> DataF
                           (F.col("meter_outliers") >= repeats).alias("repeat"))
 
 
-def reading_gaps(latest: DataFrame) -> DataFrame:
-    """Missing slot ranges between a meter's consecutive readings (any kWh counts)."""
-    g = grid_readings(latest).select("mpan_id", "interval_start_ts")
-    w = Window.partitionBy("mpan_id").orderBy("interval_start_ts")
-    nxt = g.withColumn("_next", F.lead("interval_start_ts").over(w))
-    span = F.unix_micros("_next") - F.unix_micros("interval_start_ts")
-    half = F.expr("INTERVAL 30 MINUTES")
-    return (nxt.filter(span > SLOT_MICROS)
-            .select("mpan_id", (F.col("interval_start_ts") + half).alias("gap_start"),
-                    (F.col("_next") - half).alias("gap_end"),
-                    (span / SLOT_MICROS - 1).cast("long").alias("missing_slots")))
+def slot_profiles(readings: DataFrame) -> DataFrame:
+    """Count and exact sums of kWh and its square per meter and slot of day, the stored form of usual values.
+
+    Sums are whole numbers of scaled kWh, so profiles can be added up and taken apart without rounding.
+    Readings from ``HUGE_KWH`` on don't fit and are only counted, as ``huge``.
+    """
+    rows = grid_readings(readings).select("mpan_id", "interval_start_ts", "kwh", F.lit(1).alias("sign"))
+    return _profile_of(_signed_moments(rows))
+
+
+def update_profiles(profiles: DataFrame, changes: DataFrame) -> DataFrame:
+    """Profiles after ``changes``, the differences between two runs as ``reconcile_runs`` gives them.
+
+    New values are added and replaced or removed ones subtracted, so the readings of other days aren't read.
+    """
+    sides = F.array(F.struct(F.col("kwh_after").alias("kwh"), F.lit(1).alias("sign")),
+                    F.struct(F.col("kwh_before").alias("kwh"), F.lit(-1).alias("sign")))
+    rows = grid_readings(changes).select("mpan_id", "interval_start_ts", F.inline(sides))
+    return _profile_of(profiles.unionByName(_signed_moments(rows)))
+
+
+def _signed_moments(rows: DataFrame) -> DataFrame:
+    """What each reading adds to its profile (``sign`` 1) or takes from it (-1)."""
+    fits = F.abs("kwh") < HUGE_KWH
+    scaled = F.when(fits, F.round(F.col("kwh") * KWH_SCALE)).otherwise(0).cast("decimal(14,0)")
+    return rows.filter(is_number("kwh")).select(
+        "mpan_id", slot_of_day("interval_start_ts").alias("slot"), F.when(fits, F.col("sign")).otherwise(0).cast("long").alias("n"),
+        (F.col("sign") * scaled).cast("decimal(38,0)").alias("total"),
+        (F.col("sign") * scaled * scaled).cast("decimal(38,0)").alias("squares"),
+        F.when(fits, 0).otherwise(F.col("sign")).cast("long").alias("huge"))
+
+
+def _profile_of(moments: DataFrame) -> DataFrame:
+    sums = [F.sum(c).cast(t).alias(c) for c, t in
+            (("n", "long"), ("total", "decimal(38,0)"), ("squares", "decimal(38,0)"), ("huge", "long"))]
+    return moments.groupBy("mpan_id", "slot").agg(*sums).filter((F.col("n") > 0) | (F.col("huge") > 0))
+
+
+def outliers_by_profile(readings: DataFrame, profiles: DataFrame, z: float = 3) -> DataFrame:
+    """Readings more than ``z`` population standard deviations from the mean that their profile holds.
+
+    Slots of a meter with a huge reading have no usual value, so nothing is an outlier there.
+    """
+    n, total = F.col("n").cast("decimal(10,0)"), F.col("total").cast("decimal(19,0)")
+    spread = n * F.col("squares") - total * total
+    usual = profiles.filter((F.col("huge") == 0) & (spread > 0)).select(
+        F.col("mpan_id").alias("_meter"), F.col("slot").alias("_slot"),
+        (F.col("total").cast("double") / F.col("n") / KWH_SCALE).alias("slot_mean"),
+        (F.sqrt(spread.cast("double")) / F.col("n") / KWH_SCALE).alias("slot_std"))
+    rows = grid_readings(readings).filter(is_number("kwh")).select("mpan_id", "interval_start_ts", "kwh")
+    joined = rows.join(usual, (F.col("mpan_id") == F.col("_meter")) & (slot_of_day("interval_start_ts") == F.col("_slot")))
+    return (joined.filter(F.abs(F.col("kwh") - F.col("slot_mean")) > z * F.col("slot_std"))
+            .select("mpan_id", "interval_start_ts", "kwh", "slot_mean", "slot_std"))
+
+
+def reading_gaps(readings: DataFrame) -> DataFrame:
+    """Missing slot ranges between a meter's consecutive readings (any kWh counts).
+
+    Each meter and day becomes a number with one bit per slot that has a reading. Repeated deliveries set
+    the same bit, so raw deliveries will do, and only days are put in order, not readings.
+    """
+    slot = (F.unix_micros("interval_start_ts") / SLOT_MICROS).cast("long")
+    days = (grid_readings(readings).select("mpan_id", slot.alias("_slot"))
+            .groupBy("mpan_id", F.floor(F.col("_slot") / SLOTS_A_DAY).alias("_day"))
+            .agg(F.min("_slot").alias("_first"), F.max("_slot").alias("_last"),
+                 F.bit_or(F.expr(f"shiftleft(1L, CAST(pmod(_slot, {SLOTS_A_DAY}) AS INT))")).alias("_bits")))
+    before = F.lag("_last").over(Window.partitionBy("mpan_id").orderBy("_day"))
+    broken = ((F.col("_first") - F.col("_before") > 1)
+              | (F.bit_count("_bits") < F.col("_last") - F.col("_first") + 1))
+    present = F.expr(f"filter(sequence(_first, _last), s -> getbit(_bits, CAST(pmod(s, {SLOTS_A_DAY}) AS INT)) = 1)")
+    read = (days.withColumn("_before", before).filter(broken)
+            .select("mpan_id", F.array_compact(F.concat(F.array("_before"), present)).alias("_read")))
+    pairs = F.expr("inline(transform(sequence(1, size(_read) - 1), i -> struct(_read[i - 1] AS a, _read[i] AS b)))")
+    return (read.select("mpan_id", pairs).filter("b - a > 1")
+            .select("mpan_id", F.timestamp_micros((F.col("a") + 1) * SLOT_MICROS).alias("gap_start"),
+                    F.timestamp_micros((F.col("b") - 1) * SLOT_MICROS).alias("gap_end"),
+                    (F.col("b") - F.col("a") - 1).alias("missing_slots")))
 
 
 ALERT_COLUMNS = ["mpan_id", "anomaly_type", "severity", "detector", "first_ts", "last_ts"]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.columns import meter_id, meter_token
@@ -68,6 +68,43 @@ def audit_search(log: DataFrame, text: str, limit: int = 100) -> DataFrame:
     return ranked_top(hits, audit_order(), limit, ["event_time", "user_identity", "role", "object"])
 
 
+def _name_parts(name) -> Column:
+    """Every three letters in a row of a name; a shorter name is its own only part."""
+    starts = F.sequence(F.lit(1), F.greatest(F.char_length(name) - 2, F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda i: F.substring(name, i, F.lit(3))))
+
+
+def index_access_log(log: DataFrame, folder: str) -> None:
+    """Write the log to ``folder`` for searches by object name: events by object, and an index of the names.
+
+    Events without an object are in no search result and are left out. Files hold neighbouring names, so
+    the statistics in their footers tell which of them a search needs.
+    """
+    events = access_object(log).filter(F.col("object").isNotNull()).select("event_time", "user_identity", "role", "object")
+    events.repartitionByRange("object", "event_time").sortWithinPartitions("object").write.parquet(f"{folder}/events")
+    names = log.sparkSession.read.parquet(f"{folder}/events").select("object").distinct()
+    parts = names.select(F.explode(_name_parts(F.col("object"))).alias("part"), "object")
+    parts.repartitionByRange("part", "object").sortWithinPartitions("part").write.parquet(f"{folder}/names")
+
+
+def search_access_index(spark: SparkSession, folder: str, text: str, limit: int = 100) -> DataFrame:
+    """What ``audit_search`` finds in the log that ``index_access_log`` wrote to ``folder``.
+
+    Names with all three-letter parts of ``text`` are candidates, and the exact test follows. A text of
+    fewer letters is tested on all names. Only events from the first to the last name found are read.
+    """
+    names = spark.read.parquet(f"{folder}/names")
+    if len(text) >= 3:
+        parts = sorted({text[i:i + 3] for i in range(len(text) - 2)})
+        names = (names.filter(F.col("part").isin(parts)).groupBy("object").agg(F.count(F.lit(1)).alias("n"))
+                 .filter(F.col("n") == len(parts)))
+    found = names.filter(F.col("object").contains(text)).select("object").distinct()
+    first, last = found.agg(F.min("object"), F.max("object")).first()
+    hits = (spark.read.parquet(f"{folder}/events").filter(F.col("object").between(F.lit(first), F.lit(last)))
+            .join(found, "object", "left_semi"))
+    return ranked_top(hits, audit_order(), limit, ["event_time", "user_identity", "role", "object"])
+
+
 def shape_for_role(role: str | None, dataset: str) -> str:
     """Which shape of a dataset a role may read; anything else raises ``PermissionError``.
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from meterflow.operators import detectors, settlement
 from meterflow.plans.readings import latest_readings
 from meterflow.plans.sql import LATEST_READINGS_SQL
-from meterflow.sources.tables import read_table, registry
+from meterflow.session import configure
+from meterflow.sources.tables import read_table, readings, registry
 
 # Latest readings the detectors use: a meter id and a slot on the half-hour grid.
 GRID_SQL = f"""
@@ -108,7 +109,8 @@ FROM o
 
 def reading_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Missing half-hour ranges between a meter's consecutive readings."""
-    return detectors.reading_gaps(latest_readings(spark, tables))
+    configure(spark)
+    return detectors.reading_gaps(readings(spark, tables))
 
 
 READING_GAPS_SQL = f"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.operators import quality, refine
+from meterflow.operators import activity, quality, refine
 from meterflow.plans.sql import EXACT_KWH_SUM, LATEST_READINGS_SQL, UTC_DAY
 from meterflow.session import configure
 from meterflow.sources.tables import readings
@@ -75,3 +75,19 @@ SELECT collector, day, count(*) AS deliveries, count(*) FILTER (WHERE d < 1) AS
        count(*) FILTER (WHERE d >= 48) AS over_48h
 FROM t GROUP BY 1, 2
 """
+
+
+def active_meters(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct meters that reported on each UTC date, and in the week ending with it."""
+    configure(spark)
+    rows = readings(spark, tables)
+    return activity.active_meters(activity.daily_bitmaps(rows, activity.number_meters(rows)), days=7)
+
+
+ACTIVE_METERS_SQL = """
+WITH d AS (SELECT DISTINCT mpan_id, CAST(interval_start_ts AT TIME ZONE 'UTC' AS DATE) AS day FROM meter_readings
+           WHERE mpan_id IS NOT NULL AND interval_start_ts IS NOT NULL)
+SELECT t.day, count(DISTINCT t.mpan_id) AS meters,
+       (SELECT count(DISTINCT w.mpan_id) FROM d w WHERE w.day BETWEEN t.day - 6 AND t.day) AS recent_meters
+FROM d t GROUP BY t.day
+"""

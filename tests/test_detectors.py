@@ -76,3 +76,11 @@ def test_repeat_outliers(grid):
 def test_gap(grid):
     gaps = detectors.reading_gaps(grid).collect()
     assert [(r.mpan_id, r.missing_slots) for r in gaps] == [("2000000000005", 8)]
+
+
+def test_runs_and_gaps_over_midnight(spark):
+    slots = [*range(40, 150), *range(200, 203), 204, 500]
+    rows = spark.createDataFrame([("m", s, 1.0 if s < 150 else float(s)) for s in slots] * 2, "mpan_id string, s int, kwh double")
+    readings = rows.select("mpan_id", F.timestamp_seconds(F.col("s") * 1800 - 86_400 * 3).alias("interval_start_ts"), "kwh")
+    assert [(r.slots, r.kwh) for r in detectors.stuck_meters(readings.distinct()).collect()] == [(110, 1.0)]
+    assert sorted(r.missing_slots for r in detectors.reading_gaps(readings).collect()) == [1, 50, 295]
