@@ -1,18 +1,20 @@
 """License notices in texts: exact phrases, and notices found by set containment.
 
-A template (the words of a known notice) matches a block of a text when the block has at least
-``threshold`` of the template's distinct words. Template words are ordered by how many documents
-of the corpus have them, rarest first. Then a matching block must hold one of the template's
-first ``size - needed + 1`` words (prefix filter), have enough distinct words (length filter), and
-leave room for the missing ones behind the first shared word (position filter). Templates are a
-short fixed list, so the join runs inside the scan tasks against a small inverted index.
+A template (the words of a known notice) matches a text where a block of twice its length, begun at
+any word, has at least ``threshold`` of the template's distinct words. Template words are ordered by
+how many documents of the corpus have them, rarest first. Then a matching block must hold one of the
+template's first ``size - needed + 1`` words (prefix filter), with enough words of the template near it
+(length filter), and enough of those no rarer than itself (position filter). Templates are a short
+fixed list, so the join runs inside the scan tasks against a small inverted index.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,7 +24,7 @@ from meterflow.llm.texts import text_or_empty
 
 #: Phrases that name a license by themselves, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Opening words of common notices, with their labels.
+#: Opening words of common notices and whole ones, with their labels.
 TEMPLATES = {
     "apache": "licensed under the apache license version 2 0",
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted",
@@ -30,10 +32,18 @@ TEMPLATES = {
     "gpl-notice": "this work is licensed under the gnu general public license version 3",
     "mit": "released under the mit license",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
+    "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+                "documentation files the software to deal in the software without restriction including without limitation "
+                "the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to "
+                "permit persons to whom the software is furnished to do so subject to the following conditions the above "
+                "copyright notice and this permission notice shall be included in all copies or substantial portions of the "
+                "software",
+    "apache-notice": "licensed under the apache license version 2 0 the license you may not use this file except in compliance "
+                     "with the license you may obtain a copy of the license at http www apache org licenses license 2 0 "
+                     "unless required by applicable law or agreed to in writing software distributed under the license is "
+                     "distributed on an as is basis without warranties or conditions of any kind either express or implied",
     "mpl": "this source code form is subject to the terms of the mozilla public license",
 }
-#: Words of a block; a new one starts every half block, so a notice of up to half a block lies in one whole.
-BLOCK_WORDS = 40
 SCHEMA = "n_words bigint, phrases array<struct<label:string,start:bigint>>, " \
          "notices array<struct<label:string,start:bigint,containment:double>>"
 #: Maps A-Z to a-z, ASCII letters, digits and all bytes of other characters to themselves, the rest to a space.
@@ -54,52 +64,72 @@ def find_phrase(words: list[bytes], phrase: list[bytes]) -> list[int]:
     return found
 
 
-class TemplateIndex:
-    """Templates ordered by word rarity, and an inverted index over their prefixes."""
-
-    def __init__(self, templates: dict[str, str], document_counts: dict[bytes, int], threshold: float):
-        vocabulary = {w for t in templates.values() for w in t.encode().split()}
-        order = sorted(vocabulary, key=lambda w: (document_counts.get(w, 0), w))
-        self.rank = {w: i for i, w in enumerate(order)}
-        self.templates = {k: sorted({self.rank[w] for w in t.encode().split()}) for k, t in templates.items()}
-        self.needed = {k: math.ceil(threshold * len(t) - 1e-9) for k, t in self.templates.items()}
-        self.prefixes: dict[int, list[tuple[str, int]]] = {}
-        for label, ranks in self.templates.items():
-            for i, rank in enumerate(ranks[:len(ranks) - self.needed[label] + 1]):
-                self.prefixes.setdefault(rank, []).append((label, i))
-        self.rare = {w for w in vocabulary if self.rank[w] in self.prefixes}
-
-    def match(self, block: list[bytes]) -> dict[str, float]:
-        """Containment of each template that reaches the threshold in ``block``."""
-        distinct = set(block)
-        ranks = sorted(self.rank[w] for w in distinct if w in self.rank)
-        found: dict[str, float] = {}
-        refused = set()
-        for j, rank in enumerate(ranks):
-            for label, i in self.prefixes.get(rank, ()):
-                if label in found or label in refused:
-                    continue
-                template, needed = self.templates[label], self.needed[label]
-                room = min(len(template) - i, len(ranks) - j)
-                shared = len(set(template).intersection(ranks)) if len(distinct) >= needed and room >= needed else 0
-                if shared >= needed:
-                    found[label] = shared / len(template)
+class Template(NamedTuple):
+    """Distinct words of a notice by their place in the order from rare to frequent, and what a match needs."""
+
+    label: str
+    places: dict[bytes, int]
+    needed: int
+    block: int
+
+
+def order_templates(templates: dict[str, str], document_counts: dict[bytes, int], threshold: float) -> list[Template]:
+    ordered = []
+    for label, text in templates.items():
+        words = text.encode().split()
+        by_rarity = sorted(set(words), key=lambda w: (document_counts.get(w, 0), w))
+        ordered.append(Template(label, {w: i for i, w in enumerate(by_rarity)},
+                                math.ceil(threshold * len(by_rarity) - 1e-9), 2 * len(words)))
+    return ordered
+
+
+def find_notice(found: list[tuple[int, int]], template: Template) -> list[tuple[int, float]]:
+    """First word and containment of every place that matches; blocks that overlap are one place.
+
+    ``found`` holds each word of the text that the template has too: its number and its place in the order.
+    """
+    at, prefix = [n for n, _ in found], len(template.places) - template.needed
+    near: list[list[int]] = []
+    for n, place in found:
+        if place > prefix:
+            continue
+        low, high = bisect_left(at, n - template.block + 1), bisect_left(at, n + template.block)
+        if high - low < template.needed or len({p for _, p in found[low:high] if p >= place}) < template.needed:
+            continue
+        if near and low <= near[-1][1]:
+            near[-1][1] = high
+        else:
+            near.append([low, high])
+    notices: list[tuple[int, int, int]] = []  # first word, last word, shared words
+    for low, high in near:
+        inside: Counter = Counter()
+        first = low
+        for last in range(low, high):
+            inside[found[last][1]] += 1
+            while at[last] - at[first] >= template.block:
+                inside[found[first][1]] -= 1
+                if not inside[found[first][1]]:
+                    del inside[found[first][1]]
+                first += 1
+            if len(inside) >= template.needed:
+                if notices and at[first] <= notices[-1][1]:
+                    notices[-1] = (notices[-1][0], at[last], max(notices[-1][2], len(inside)))
                 else:
-                    refused.add(label)
-        return found
+                    notices.append((at[first], at[last], len(inside)))
+    return [(start, shared / len(template.places)) for start, _, shared in notices]
 
 
-def scan_text(text: str, phrases: dict[str, str], index: TemplateIndex) -> tuple[int, list, list]:
-    """Word count, (label, start) of each phrase and (label, start, containment) of each matching block."""
+def scan_text(text: str, phrases: dict[str, str], templates: list[Template]) -> tuple[int, list, list]:
+    """Word count, (label, start) of each phrase and (label, start, containment) of each notice."""
     words = words_of(text)
     joined = b" ".join(words)
     exact = [(label, at) for phrase, label in phrases.items() if phrase.encode() in joined
              for at in find_phrase(words, phrase.encode().split())]
-    notices, half = [], BLOCK_WORDS // 2
-    if not index.rare.isdisjoint(words):
-        for start in range(0, max(1, len(words) - half), half):
-            block = words[start:start + BLOCK_WORDS]
-            notices += [(label, start, share) for label, share in index.match(block).items()]
+    notices, distinct = [], set(words)
+    for template in templates:
+        if len(distinct.intersection(template.places)) >= template.needed:
+            found = [(n, template.places[w]) for n, w in enumerate(words) if w in template.places]
+            notices += [(template.label, start, share) for start, share in find_notice(found, template)]
     return len(words), sorted(exact, key=lambda x: x[1]), notices
 
 
@@ -121,16 +151,16 @@ def find_licenses(docs: DataFrame, text_col: str = "text", phrases: dict[str, st
     """``docs`` with a struct column ``licenses``: n_words, phrases and notices.
 
     Words are runs of ASCII letters, digits and all non-ASCII characters, A-Z lower-cased.
-    ``phrases`` holds every place where a phrase stands; ``notices`` every block of a text that
-    contains at least ``threshold`` of a template's words. A missing text counts as empty and has
+    ``phrases`` holds every place where a phrase stands; ``notices`` every place where a block twice as
+    long as a template has at least ``threshold`` of its distinct words. A missing text counts as empty and has
     neither. Rows are neither dropped nor merged; a column named ``licenses`` is replaced.
     """
     counts = document_counts(docs, text_col, {w for t in templates.values() for w in t.encode().split()})
-    index = TemplateIndex(templates, counts, threshold)
+    ordered = order_templates(templates, counts, threshold)
 
     @F.pandas_udf(SCHEMA)
     def scan(texts: pd.Series) -> pd.DataFrame:
-        found = [scan_text(t, phrases, index) for t in texts]
+        found = [scan_text(t, phrases, ordered) for t in texts]
         return pd.DataFrame({
             "n_words": [n for n, _, _ in found],
             "phrases": [[{"label": a, "start": b} for a, b in x] for _, x, _ in found],
