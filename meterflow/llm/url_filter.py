@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from meterflow.llm.texts import stage
 
 BITS_PER_KEY, HASHES = 10, 7
-#: Largest filter in bits (32 MB); a longer list must be split over several cascades.
+#: Largest filter in bits (32 MB), for 26 million listed keys; a longer list is refused.
 MAX_FILTER_BITS = 1 << 28
 
 #: Rules as (host, path prefix, verdict): each holds for the host and its subdomains.
@@ -32,10 +32,11 @@ RULES = (
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 )
-#: Sites that are blocked, with their subdomains, where no rule speaks.
-BLOCKED_SITES = tuple(f"{name}.example.{top}" for name in
-                      ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
-                      for top in ("com", "net", "org"))
+#: Sites with one of these words in their name, apart or between hyphens, are blocked where no rule speaks.
+BLOCKED_WORDS = ("ads", "adult", "bet", "bets", "betting", "casino", "casinos", "escort", "escorts", "gambling", "jackpot",
+                 "lottery", "pills", "poker", "porn", "slots", "spam", "viagra", "xxx")
+#: Bits that ``bitmap_construct_agg`` puts in one block.
+BLOCK_BITS = 1 << 15
 
 
 class Level(NamedTuple):
@@ -59,22 +60,21 @@ def is_listed(levels: list[Level], key: str) -> bool:
 
 
 def _fill(keys: DataFrame, depth: int) -> Level:
-    """A Bloom filter of ``keys``; the tasks' bits are merged word by word."""
+    """A Bloom filter of ``keys``; the tasks' bits are merged in blocks of 4 KB."""
     n_bits = -(-max(64, BITS_PER_KEY * keys.count()) // 64) * 64
     if n_bits > MAX_FILTER_BITS:
-        raise ValueError(f"a filter of {n_bits} bits exceeds {MAX_FILTER_BITS}; split the list")
+        raise ValueError(f"a filter of {n_bits} bits exceeds {MAX_FILTER_BITS}")
     empty = Level(depth * HASHES, n_bits, b"")
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"bit": [p for k in batch["key"] for p in empty.positions(k)]}, dtype="int64")
 
-    words = (keys.mapInPandas(place, "bit bigint")
-             .groupBy(F.floor(F.col("bit") / 64).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, CAST(bit % 64 AS INT))")).alias("bits")).collect())
-    filled = np.zeros(n_bits // 64, dtype="<i8")
-    for row in words:
-        filled[row.word] = row.bits
+    blocks = (keys.mapInPandas(place, "bit bigint").groupBy(F.floor(F.col("bit") / BLOCK_BITS).alias("block"))
+              .agg(F.bitmap_construct_agg(F.col("bit") % BLOCK_BITS).alias("bits")).collect())
+    filled = np.zeros((-(-n_bits // BLOCK_BITS), BLOCK_BITS // 8), dtype="u1")
+    for row in blocks:
+        filled[row.block] = np.frombuffer(row.bits, dtype="u1")
     return empty._replace(bits=filled.tobytes())
 
 
@@ -120,13 +120,19 @@ def candidate_keys(host: str, path: str, lengths: tuple[int, ...]) -> list[str]:
     return sorted(keys, key=len, reverse=True)
 
 
+def blocked_sites(keys: DataFrame, words: tuple[str, ...]) -> DataFrame:
+    """The sites among the candidate keys of all urls whose first label has one of ``words``."""
+    label = F.split(F.substring_index("key", ".", 1), "-")
+    return keys.filter(~F.contains("key", F.lit("/")) & F.arrays_overlap(label, F.lit(list(words))))
+
+
 def judge_urls(pages: DataFrame, url_col: str = "url", rules: tuple[tuple[str, str, str], ...] = RULES,
-               blocked_sites: tuple[str, ...] = BLOCKED_SITES) -> DataFrame:
+               blocked_words: tuple[str, ...] = BLOCKED_WORDS) -> DataFrame:
     """``pages`` with host, path, rule and verdict (columns of these names are replaced).
 
     A rule fits its host and all subdomains if the path starts with the rule's; the longest rule
-    wins and gives the verdict. Urls without a rule are blocked if their site is listed, else
-    allowed. A missing url or one without ``://`` has an empty host and path and is allowed. Rows
+    wins and gives the verdict. Urls without a rule are blocked if the name of their site has one of
+    ``blocked_words``, else allowed. The list of such sites is drawn from all urls. A missing url or one without ``://`` has an empty host and path and is allowed. Rows
     are neither dropped nor merged.
     """
     spark = pages.sparkSession
@@ -138,13 +144,10 @@ def judge_urls(pages: DataFrame, url_col: str = "url", rules: tuple[tuple[str, s
         return pd.Series([candidate_keys(h, p, lengths) for h, p in zip(hosts, paths, strict=True)], dtype=object)
 
     universe = stage(parts.select(F.explode(keys_of("host", "path")).alias("key")).distinct(), "url-keys")
-    lists = {
-        "allow": [h + p for h, p, verdict in rules if verdict == "allow"],
-        "block": [h + p for h, p, verdict in rules if verdict == "block"],
-        "site": list(blocked_sites),
-    }
-    cascades = {name: build_cascade(spark.createDataFrame([(k,) for k in keys], "key string"), universe)
-                for name, keys in lists.items()}
+    lists = {verdict: spark.createDataFrame([(h + p,) for h, p, v in rules if v == verdict], "key string")
+             for verdict in ("allow", "block")}
+    lists["site"] = blocked_sites(universe, blocked_words)
+    cascades = {name: build_cascade(keys, universe) for name, keys in lists.items()}
     shared = spark.sparkContext.broadcast(cascades)
 
     @F.pandas_udf("rule string, verdict string")
