@@ -25,8 +25,8 @@ from meterflow.llm.texts import stage, text_or_empty
 
 #: Labelled documents that the model is learned from, at most.
 TRAINING_ROWS = 20_000
-#: Most terms in the lexicon.
-MAX_TERMS = 2_000
+#: Automaton states that a worker remembers; beyond that it starts afresh.
+MAX_STATES = 20_000
 #: A term must occur in at least so many toxic training texts and be this many times as frequent in them as in others.
 MIN_TEXTS, MIN_RATIO = 5, 8.0
 #: Least log-likelihood ratio of a term's texts; one in a thousand terms without any bearing reaches it by chance.
@@ -89,6 +89,8 @@ class Lexicon:
         """The largest weight among the terms that the word matches; 0 if there is none."""
         state, best = self.start, 0.0
         for letter in word:
+            if state not in self.steps and len(self.steps) >= MAX_STATES:
+                self.steps.clear()
             steps = self.steps.setdefault(state, {})
             if letter not in steps:
                 steps[letter] = self._step(state, letter)
@@ -124,7 +126,8 @@ def learn_terms(sample: DataFrame) -> list[Term]:
     """Words and word stems that are much commoner in toxic texts.
 
     The most telling ones come first; a term is left out if it overlaps with an earlier one. Whole words
-    long enough to match misspelled ones always stay, since the stem that covers them doesn't.
+    long enough to match misspelled ones always stay, since the stem that covers them doesn't. The number of
+    terms is bounded by the labelled texts alone.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, texts = Counter(), Counter()
@@ -153,14 +156,18 @@ def learn_terms(sample: DataFrame) -> list[Term]:
                                             F.sum(F.expr("IF(toxic = 0, texts, 0)")).alias("clean_texts"))
             .withColumn("ratio", ratio)
             .filter((F.col("texts") >= MIN_TEXTS) & (F.col("ratio") >= MIN_RATIO) & (evidence >= MIN_EVIDENCE))
-            .orderBy(F.desc(F.col("t") * F.log("ratio")), "stem", "letters")
-            .limit(MAX_TERMS * (1 + len(STEM_LETTERS))).collect())  # a word comes with a stem of each length at most
+            .orderBy(F.desc(F.col("t") * F.log("ratio")), "stem", "letters").collect())
     terms: list[Term] = []
+    beginnings, stems = set(), set()
     for row in rows:
-        if (not row.stem and len(row.letters) >= FUZZY_LETTERS) or not any(
-                t.letters.startswith(row.letters) or (t.stem and row.letters.startswith(t.letters)) for t in terms):
+        starts = {row.letters[:n] for n in range(1, len(row.letters) + 1)}
+        fuzzy = not row.stem and len(row.letters) >= FUZZY_LETTERS
+        if fuzzy or (row.letters not in beginnings and stems.isdisjoint(starts)):
             terms.append(Term(row.letters, row.stem, min(1.0, math.log(row.ratio) / math.log(50))))
-    return terms[:MAX_TERMS]
+            beginnings |= starts
+            if row.stem:
+                stems.add(row.letters)
+    return terms
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
