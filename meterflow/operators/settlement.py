@@ -163,14 +163,24 @@ def settlement_lineage(delivered: DataFrame, latest: DataFrame, registry: DataFr
             .withColumn("settled_kwh", F.col("settled_kwh").cast("double")))
 
 
-def _slots_per_day(ranges: DataFrame, start: str, end: str, name: str) -> DataFrame:
-    """Half-hour slots per meter and UTC date inside the ranges, both ends included."""
-    days = ranges.select(F.col("mpan_id").alias("_m"), F.col(start).alias("_s"), F.col(end).alias("_e"),
-                         F.explode(F.sequence(F.to_date(start), F.to_date(end))).alias("_d"))
-    midnight = F.unix_micros(F.col("_d").cast("timestamp"))
-    first = F.greatest(F.unix_micros("_s"), midnight)
-    last = F.least(F.unix_micros("_e"), midnight + 47 * SLOT_MICROS)
-    return days.groupBy("_m", "_d").agg(F.sum(((last - first) / SLOT_MICROS + 1).cast("long")).alias(name))
+def _slots_per_day(ranges: DataFrame, start: str, end: str, days: DataFrame, name: str) -> DataFrame:
+    """Half-hour slots inside a meter's ranges, both ends included, on each of its UTC dates in ``days``.
+
+    A range can span decades when a clock was reset, so it isn't split into days. Both midnights of a date get
+    the number of range slots before them; the date has as many as these differ by. Ranges must not overlap.
+    """
+    first = F.unix_micros(start)
+    midnights = F.array(*(F.unix_micros(F.date_add("day", n).cast("timestamp")) for n in (0, 1)))
+    spans = ranges.select("mpan_id", F.lit(None).cast("date").alias("_d"), first.alias("_t"), first.alias("_from"),
+                          ((F.unix_micros(end) - first) / SLOT_MICROS + 1).cast("long").alias("_n"))
+    asked = days.select("mpan_id", F.col("day").alias("_d"), F.explode(midnights).alias("_t"))
+    so_far = Window.partitionBy("mpan_id").orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    begun = F.max(F.when(F.col("_from").isNotNull(), F.struct("_from", "_n"))).over(so_far)
+    counted = (spans.unionByName(asked, allowMissingColumns=True)
+               .withColumn("_last", begun).withColumn("_all", F.sum("_n").over(so_far)).filter(F.col("_d").isNotNull()))
+    ahead = F.greatest(F.col("_last._n") - ((F.col("_t") - F.col("_last._from")) / SLOT_MICROS).cast("long"), F.lit(0))
+    before = F.coalesce(F.col("_all") - ahead, F.lit(0))
+    return counted.groupBy(F.col("mpan_id").alias("_m"), "_d").agg((F.max(before) - F.min(before)).alias(name))
 
 
 def accuracy_breach_causes(latest: DataFrame, registry: DataFrame, target: float = 0.99,
@@ -197,8 +207,9 @@ def accuracy_breach_causes(latest: DataFrame, registry: DataFrame, target: float
     reg = registry.select(F.col("mpan_id").alias("_rm"), "supplier")
     found = (meter_days.filter("estimated_slots > 0").join(reg, F.col("mpan_id") == F.col("_rm"))
              .join(breaches, F.col("supplier").eqNullSafe(F.col("_bs")) & (F.col("day") == F.col("_bd"))))
-    for signs in (_slots_per_day(reading_gaps(latest), "gap_start", "gap_end", "missing_slots"),
-                  _slots_per_day(stuck_meters(latest), "run_start", "run_end", "stuck_slots")):
+    days = meter_days.filter("estimated_slots > 0").select("mpan_id", "day")
+    for signs in (_slots_per_day(reading_gaps(latest), "gap_start", "gap_end", days, "missing_slots"),
+                  _slots_per_day(stuck_meters(latest), "run_start", "run_end", days, "stuck_slots")):
         found = found.join(signs, (F.col("mpan_id") == F.col("_m")) & (F.col("day") == F.col("_d")),
                            "left").drop("_m", "_d")
     none = F.lit(0).cast("long")
