@@ -172,3 +172,18 @@ def test_late_rule_on_a_stream_matches_batch(spark, tmp_path):
      .option("checkpointLocation", ckpt).trigger(availableNow=True).start().awaitTermination())
     assert sorted(map(str, spark.read.parquet(out).collect())) == \
         sorted(map(str, refine.late_readings(rows).collect()))
+
+
+def test_windowed_totals_keep_their_state_on_disk_and_count_each_row_once(spark, tmp_path):
+    """Copies of a row are dropped; rows that only differ in which column is NULL are not copies."""
+    folder = str(tmp_path)
+    rows = [(1, "a", t(1, 0), 1.0, "f1", t(1, 1), True), (1, "a", t(1, 0), 1.0, "f1", t(1, 1), True),
+            (1, "a", t(1, 0), 1.0, None, t(1, 1), True), (1, None, t(1, 0), 1.0, "a", t(1, 1), True),
+            (1, "a", t(9, 0), 1.0, "f2", t(9, 1), True)]
+    spark.createDataFrame(rows, READINGS_DDL).write.parquet(f"{folder}/emitted")
+    stream = spark.readStream.schema(READINGS_DDL).parquet(f"{folder}/emitted")
+    query = jobs.stream_consumption(stream, f"{folder}/windows", f"{folder}/checkpoint")
+    query.awaitTermination()
+    assert [(r.total_kwh, r.readings) for r in spark.read.parquet(f"{folder}/windows").collect()] == [(3.0, 3)]
+    states = query.recentProgress[0]["stateOperators"]
+    assert len(states) == 2 and all("rocksdbPutCount" in state["customMetrics"] for state in states)
