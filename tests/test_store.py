@@ -103,3 +103,13 @@ def test_detectors_share_one_partitioning(spark):
     rows = detector_input(readings(spark, range(1, 5), range(10)))
     plan = stuck_meters(rows)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize("partitions", [1, 100])
+def test_merged_rows_are_shuffled_once(spark, partitions):
+    rows = spark.range(3000).selectExpr(
+        "id % 5 AS household_id", "CAST(id % 5 AS STRING) AS mpan_id", "timestamp_seconds(id % 400 * 1800) AS interval_start_ts",
+        "CAST(id AS DOUBLE) AS kwh", "'file' AS source_file", "timestamp_seconds(id) AS ingested_at", "true AS is_actual")
+    merged = incremental.latest_by_partition(rows, partitions)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(merged.select(*rows.columns).collect()) == sorted(refine.dedupe_latest(rows).collect())
