@@ -84,3 +84,12 @@ def test_refuses_fewer_than_two_rows(spark):
     one = _grid(spark, 0).limit(1)
     with pytest.raises(ValueError):
         forest.fit_forest(one)
+
+
+def test_rows_that_no_tree_draws_are_dropped_by_a_compiled_filter(spark):
+    rows = spark.range(5000).selectExpr("CAST(id AS STRING) AS mpan_id", "timestamp_seconds(id * 1800) AS interval_start_ts",
+                                        "CAST(id % 7 AS DOUBLE) AS kwh", "CAST(id % 24 AS INT) AS hour", "1 AS day_of_week")
+    few = forest.tree_samples(rows, 5000, 5, 16, 3)
+    assert "least(" in few._jdf.queryExecution().optimizedPlan().toString()
+    everyone = forest.tree_samples(rows, 5000, 5, 16, 3, bound=1.0)
+    assert sorted(few.collect()) == sorted(everyone.collect())
