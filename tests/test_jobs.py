@@ -143,3 +143,11 @@ def test_score_anomalies_quality_and_ids(spark, medium):
     # Spikes already stored are never re-flagged; the rest must be caught.
     assert sum(k in flagged for k in fresh) >= 0.95 * len(fresh)
     assert all(r.created_at.year == 2024 and r.created_at.month == 2 for r in rows)
+
+
+def test_batch_refresh_finds_the_latest_readings_once(spark, small, monkeypatch):
+    plans, train = [], pipeline.model.train
+    monkeypatch.setattr(pipeline.model, "train", lambda spark, features, store: (
+        plans.append(features._jdf.queryExecution().optimizedPlan().toString()), train(spark, features, store)))
+    pipeline.meter_batch_refresh(spark, small)
+    assert len(plans) == 1 and "Aggregate" not in plans[0]
