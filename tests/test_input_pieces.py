@@ -22,3 +22,19 @@ def test_a_task_reads_a_small_piece_and_shuffles_have_as_many_partitions(spark,
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
+
+def test_small_partitions_of_a_shuffle_are_joined_to_a_bounded_size(spark, tmp_path):
+    """50 MB of numbers made up for the test stand for readings."""
+    configure(spark)
+    settings = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": 64,
+                     "spark.sql.adaptive.coalescePartitions.minPartitionNum": 1}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        rows = spark.range(3_000_000).selectExpr("xxhash64(id) AS a", "xxhash64(id, 1) AS b")
+        rows.repartition("a").write.parquet(f"{tmp_path}/rows")
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert len(spark.read.parquet(f"{tmp_path}/rows").inputFiles()) >= 5
