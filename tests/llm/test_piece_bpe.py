@@ -3,11 +3,12 @@
 import os
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from meterflow.llm.piece_bpe import PieceModel, decode_pieces, encode_pieces
+from meterflow.llm.piece_bpe import NO_PAIR, PieceModel, decode_pieces, encode_pieces, hash_slot
 
 
 @pytest.fixture(scope="module")
@@ -43,3 +44,16 @@ def test_columns_of_a_table(spark, model_file, library):
     assert [r.decoded for r in rows] == [t or "" for t in texts]
     assert {r["piece.ids"] for r in rows} == {"kept"}
     assert encode_pieces(docs.filter(F.lit(False)), model_file).count() == 0
+
+
+def test_most_pairs_are_found_without_a_search(model_file):
+    with open(model_file, "rb") as file:
+        model = PieceModel(file.read())
+    known = dict(zip(model.pairs.tolist(), zip(model.ranks.tolist(), model.merged.tolist(), strict=True), strict=True))
+    assert model.crowded[hash_slot(model.pairs)].mean() < 0.1
+    ranks, merged = model.look_up(model.pairs >> 32, model.pairs & 0xFFFFFFFF)
+    assert list(zip(ranks.tolist(), merged.tolist(), strict=True)) == list(known.values())
+    left = np.arange(-1, 5000)
+    ranks, _ = model.look_up(left, left[::-1])
+    assert ranks.tolist() == [known.get(a << 32 | b, (NO_PAIR,))[0] if min(a, b) >= 0 else NO_PAIR
+                              for a, b in zip(left.tolist(), left[::-1].tolist(), strict=True)]
