@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.columns import HUGE_KWH, KWH_SCALE, SLOT_MICROS, is_number, slot_of_day
 from meterflow.operators.refine import grid_readings
-from meterflow.session import shared_root
+from meterflow.session import shared_root, shuffle_partitions
 
 SLOTS_A_DAY = 48
 
@@ -235,11 +235,13 @@ def detector_input(latest: DataFrame) -> DataFrame:
 
     Rows are partitioned by meter and sorted by slot, so no detector has to shuffle
     or sort its meters again. Adaptive plans don't pass their partitioning on to a
-    checkpoint, so this one step is planned without.
+    checkpoint, so this one step is planned without. The number of partitions, which
+    adaptive plans would raise with the input, is therefore given.
     """
     spark = latest.sparkSession
     shared_root(spark)
-    rows = (grid_readings(latest).select("mpan_id", "interval_start_ts", "kwh").repartition("mpan_id")
+    rows = (grid_readings(latest).select("mpan_id", "interval_start_ts", "kwh")
+            .repartition(shuffle_partitions(spark), "mpan_id")
             .sortWithinPartitions("mpan_id", "interval_start_ts"))
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")

@@ -84,3 +84,14 @@ def test_runs_and_gaps_over_midnight(spark):
     readings = rows.select("mpan_id", F.timestamp_seconds(F.col("s") * 1800 - 86_400 * 3).alias("interval_start_ts"), "kwh")
     assert [(r.slots, r.kwh) for r in detectors.stuck_meters(readings.distinct()).collect()] == [(110, 1.0)]
     assert sorted(r.missing_slots for r in detectors.reading_gaps(readings).collect()) == [1, 50, 295]
+
+
+def test_detector_input_has_more_partitions_where_there_are_more_readings(spark):
+    rows = spark.range(1000).selectExpr("CAST(id AS STRING) AS mpan_id", "TIMESTAMP '2024-01-01 00:00:00' AS interval_start_ts",
+                                        "1.0D AS kwh")
+    pieces = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    spark.conf.set(pieces, 37)
+    try:
+        assert detectors.detector_input(rows).rdd.getNumPartitions() == 37
+    finally:
+        spark.conf.unset(pieces)
