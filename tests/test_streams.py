@@ -187,3 +187,20 @@ def test_windowed_totals_keep_their_state_on_disk_and_count_each_row_once(spark,
     assert [(r.total_kwh, r.readings) for r in spark.read.parquet(f"{folder}/windows").collect()] == [(3.0, 3)]
     states = query.recentProgress[0]["stateOperators"]
     assert len(states) == 2 and all("rocksdbPutCount" in state["customMetrics"] for state in states)
+
+
+def test_first_arrival_dedupe_shuffles_its_readings_once(spark, tmp_path, monkeypatch):
+    """Delivery hours are broadcast, and repeated keys are found by the shuffle that finds first arrivals."""
+    plans, write = [], jobs._write_batch
+
+    def note(df, path, batch_id, by_slot_date=False):
+        if by_slot_date:
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(df, path, batch_id, by_slot_date)
+
+    monkeypatch.setattr(jobs, "_write_batch", note)
+    sink = jobs.FirstArrivalDedupe(str(tmp_path / "emitted"), str(tmp_path / "progress"))
+    for batch_id, rows in enumerate(DELIVERIES):
+        sink(spark.createDataFrame(rows, READINGS_DDL), batch_id)
+    for plan in plans:
+        assert plan.count("Join ") == plan.count("strategy=broadcast") == 1
