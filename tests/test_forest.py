@@ -93,3 +93,12 @@ def test_rows_that_no_tree_draws_are_dropped_by_a_compiled_filter(spark):
     assert "least(" in few._jdf.queryExecution().optimizedPlan().toString()
     everyone = forest.tree_samples(rows, 5000, 5, 16, 3, bound=1.0)
     assert sorted(few.collect()) == sorted(everyone.collect())
+
+
+def test_training_stores_its_samples_but_not_the_features_again(spark, monkeypatch):
+    stored, write = [], forest.written
+    monkeypatch.setattr(forest, "written", lambda df, path: (stored.append(path.rsplit("/", 1)[1]), write(df, path))[1])
+    rows = spark.range(500).selectExpr("cast(id AS STRING) AS mpan_id", "timestamp_seconds(id * 1800) AS interval_start_ts",
+                                       "id % 7 + 0.5D AS kwh")
+    forest.fit_forest(forest.model_features(rows), trees=3, sample_size=32)
+    assert set(stored) <= {"samples", "all-samples"}

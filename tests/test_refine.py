@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from meterflow.operators import refine
 
 UTC = dt.timezone.utc
@@ -91,3 +93,17 @@ def test_reconcile_runs(spark):
     assert set(out) == {"a", "d", "e"}
     assert out["a"].change == "changed" and out["a"].kwh_diff == 0.5
     assert out["d"].change == "removed" and out["e"].change == "added"
+
+
+def test_sort_number_rises_with_the_slot_and_tells_meters_apart(spark):
+    rows = spark.sql("""SELECT cast(1200000000000 + m AS STRING) AS mpan_id,
+                               timestamp_seconds(1800 * (s - 5)) AS interval_start_ts
+                        FROM range(100) AS a(m), range(20) AS b(s)""")
+    got = [r[0] for r in rows.orderBy("interval_start_ts").select("interval_start_ts", refine.sort_number().alias("n"))
+           .groupBy("interval_start_ts").agg(F.struct(F.min("n"), F.max("n"), F.countDistinct("n")).alias("n"))
+           .orderBy("interval_start_ts").select("n").collect()]
+    assert all(low[1] < high[0] for low, high in zip(got, got[1:]))
+    assert all(distinct > 95 for _, _, distinct in got)
+    plan = refine.dedupe_latest(rows.selectExpr("*", "1.0D AS kwh", "'f' AS source_file", "1L AS household_id",
+                                                "interval_start_ts AS ingested_at"))
+    assert "Aggregate [_sort" in plan._jdf.queryExecution().optimizedPlan().toString()
