@@ -155,6 +155,28 @@ def test_live_settlement_ignores_order_and_replays(spark, tmp_path):
         assert spark.read.parquet(str(tmp_path / f"m{i}/alerts")).count() == 1
 
 
+def test_live_settlement_reads_a_delivery_twice_and_settles_once(spark, tmp_path):
+    """Once to find what it touches and once to merge it; alerts and accuracy come from the same settlement."""
+    passes = {name: spark.sparkContext.accumulator(0) for name in ("delivery", "registry")}
+
+    def counted(rows, name):
+        count = passes[name]
+
+        def seen(_):
+            count.add(1)
+            return True
+
+        return rows.filter(F.udf(seen, "boolean").asNondeterministic()("mpan_id"))
+
+    delivery = spark.createDataFrame([(1, "a", t(1, 0), 1.0, "f1", t(1, 1), False)], READINGS_DDL)
+    registry = spark.createDataFrame([("a", "s")], "mpan_id STRING, supplier STRING")
+    monitor = jobs.SettlementMonitor(counted(registry, "registry"), f"live_{uuid.uuid4().hex[:8]}", str(tmp_path / "live"))
+    monitor(counted(delivery, "delivery"), 0)
+    assert {name: count.value for name, count in passes.items()} == {"delivery": 2, "registry": 1}
+    assert [(r.supplier, r.accuracy, r.below_target) for r in monitor.accuracy(spark).collect()] == [("s", 0.0, True)]
+    assert spark.read.parquet(str(tmp_path / "live/alerts")).count() == 1
+
+
 def test_late_rule_is_stateless(spark):
     rows = spark.createDataFrame([r for d in DELIVERIES for r in d], READINGS_DDL)
     late = refine.late_readings(rows).collect()
