@@ -99,6 +99,35 @@ def test_merge_rewrites_only_touched_days_and_buckets(spark, tmp_path):
         assert len(changed) == 1 and "slot_date=2024-01-02" in changed.pop()
 
 
+def test_refresh_scans_a_delivery_once_and_keeps_the_other_totals(spark, tmp_path):
+    """Also for readings without a meter, a slot or a value. The earlier totals are made up, to tell them from new ones."""
+    silver, daily = (f"{name}_{uuid.uuid4().hex[:8]}" for name in ("silver", "daily"))
+    incremental.declare_silver(spark, silver, f"{tmp_path}/silver")
+    incremental.declare_daily(spark, daily, f"{tmp_path}/daily")
+    day = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    keys = [(meter, slot) for meter in ("a", "b", "c", None) for slot in (day, None)]
+    old = [(1, meter, slot, 1.0, "f1", day, True) for meter, slot in keys]
+    incremental.merge_into_silver(spark, spark.createDataFrame(old, READINGS_DDL), silver)
+    before = spark.createDataFrame([(*key, 70.0, 7) for key in keys], incremental.DAILY_DDL)
+    switch_partitions(spark, incremental.by_partition(before, "day"), daily)
+    late = day + dt.timedelta(days=3)
+    new = [(1, "a", day, None, "f2", late, True), (1, None, day, 2.0, "f2", late, True), (1, "b", None, 3.0, "f2", late, True)]
+    batch = spark.createDataFrame(new, READINGS_DDL)
+    incremental.merge_into_silver(spark, batch, silver)
+    passes = spark.sparkContext.accumulator(0)
+
+    def seen(_):
+        passes.add(1)
+        return True
+
+    counted = batch.filter(F.udf(seen, "boolean").asNondeterministic()("mpan_id"))
+    totals = {(r.mpan_id, r.day is None): (r.total_kwh, r.readings)
+              for r in incremental.refresh_daily(spark, silver, daily, counted).collect()}
+    assert totals == {(meter, slot is None): (70.0, 7) for meter, slot in keys} | {
+        ("a", False): (None, 1), (None, False): (2.0, 1), ("b", True): (3.0, 1)}
+    assert passes.value == len(new)
+
+
 def test_detectors_share_one_partitioning(spark):
     rows = detector_input(readings(spark, range(1, 5), range(10)))
     plan = stuck_meters(rows)._jdf.queryExecution().executedPlan().toString()
