accuracy_breach_causes: bring readings together by meter once instead of for each sign

Symptom: After the latest readings were found, they were shuffled again for the sums per meter and day, for gaps and for stuck values.
Evidence: Over 8.9 million readings (0.09 GB) the query shuffled 552 MB and took 105 CPU seconds, with up to 285 MB of memory in a task.
Fix: The latest readings are stored partitioned by meter, so that no later step shuffles them, and the sums per meter and day are stored once for the four steps that use them.
Effect: at 1 GB of input CPU 2031 -> 1511 s, shuffle 9.49 -> 4.94 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 218 -> 282 MB; at 6 GB of input CPU 11061 -> 6602 s, shuffle 63.92 -> 31.57 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 5.21 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 353 -> 321 MB; with hot keys, at 1 GB of input CPU 1793 -> 1422 s, shuffle 8.24 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 168 -> 282 MB.

@@ -226,29 +226,35 @@ def reading_gaps(readings: DataFrame) -> DataFrame:
 ALERT_COLUMNS = ["mpan_id", "anomaly_type", "severity", "detector", "first_ts", "last_ts"]
 
 
-def detector_input(latest: DataFrame) -> DataFrame:
-    """Grid readings with only the detector columns, checkpointed once for several detectors.
-
-    The checkpoint is written to the session's shared checkpoint folder, which
-    cuts the dedupe lineage: every detector reads the same materialised rows,
-    and a lost executor recomputes from files rather than from raw deliveries.
+def checkpoint_as_dealt(rows: DataFrame) -> DataFrame:
+    """``rows`` written once to the checkpoint folder; later steps know how they are partitioned and sorted.
 
-    Rows are partitioned by meter and sorted by slot, so no detector has to shuffle
-    or sort its meters again. Adaptive plans don't pass their partitioning on to a
-    checkpoint, so this one step is planned without. The number of partitions, which
-    adaptive plans would raise with the input, is therefore given.
+    Adaptive plans don't pass their partitioning on to a checkpoint, so this one step is planned without.
+    Its shuffles still get the number of partitions that adaptive plans start with, which rises with the input.
     """
-    spark = latest.sparkSession
+    spark = rows.sparkSession
     shared_root(spark)
-    rows = (grid_readings(latest).select("mpan_id", "interval_start_ts", "kwh")
-            .repartition(shuffle_partitions(spark), "mpan_id")
-            .sortWithinPartitions("mpan_id", "interval_start_ts"))
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    planned = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
+    before = {key: spark.conf.get(key) for key in planned}
     try:
+        for key, value in planned.items():
+            spark.conf.set(key, value)
         return rows.checkpoint()
     finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def detector_input(latest: DataFrame) -> DataFrame:
+    """Grid readings with only the detector columns, checkpointed once for several detectors.
+
+    The checkpoint cuts the dedupe lineage: every detector reads the same materialised rows,
+    and a lost executor recomputes from files rather than from raw deliveries. Rows are partitioned
+    by meter and sorted by slot, so no detector has to shuffle or sort its meters again.
+    """
+    return checkpoint_as_dealt(grid_readings(latest).select("mpan_id", "interval_start_ts", "kwh")
+                               .repartition(shuffle_partitions(latest.sparkSession), "mpan_id")
+                               .sortWithinPartitions("mpan_id", "interval_start_ts"))
 
 
 def meter_pattern_alerts(latest: DataFrame, registry: DataFrame, taxonomy: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.columns import HUGE_KWH, SLOT_MICROS, exact_kwh_sum, is_number
-from meterflow.operators.detectors import reading_gaps, stuck_meters
+from meterflow.operators.detectors import checkpoint_as_dealt, reading_gaps, stuck_meters
 from meterflow.operators.refine import LATEST_ORDER
-from meterflow.session import shared_root
+from meterflow.session import shuffle_partitions
 
 KWH = "decimal(18,4)"
 
@@ -188,18 +188,22 @@ def accuracy_breach_causes(latest: DataFrame, registry: DataFrame, target: float
     """Supplier-days under ``target``: each meter with estimated reads, its share of the loss and signs of a cause.
 
     The signs are slots missing, delivered late or stuck on one value on that day. The latest
-    readings are written to the checkpoint folder once, since four steps read them.
+    readings are brought together by meter once, since every step follows the meters.
     """
-    shared_root(latest.sparkSession)
-    latest = latest.select("mpan_id", "interval_start_ts", "kwh", "ingested_at", "is_actual").checkpoint()
     estimated = is_number("kwh") & ~F.coalesce("is_actual", F.lit(False))
     delay = F.unix_micros("ingested_at") - F.unix_micros("interval_start_ts")
-    meter_days = (latest.filter(F.col("interval_start_ts").isNotNull() & F.col("mpan_id").isNotNull())
-                  .groupBy("mpan_id", F.to_date("interval_start_ts").alias("day"))
-                  .agg(F.sum(_exact(F.col("kwh"))).alias("_total"),
-                       F.sum(F.when(estimated, _exact(F.col("kwh"))).otherwise(0)).alias("_estimated"),
-                       F.count_if(estimated).alias("estimated_slots"),
-                       F.count_if(delay > late_hours * 2 * SLOT_MICROS).alias("late_slots")))
+    rows = (latest.filter(F.col("interval_start_ts").isNotNull() & F.col("mpan_id").isNotNull())
+            .select("mpan_id", "interval_start_ts", "kwh", estimated.alias("_is_estimated"),
+                    (delay > late_hours * 2 * SLOT_MICROS).alias("_is_late")))
+    # A task then sums up and sorts the same readings several times at once, so it gets fewer of them.
+    latest = checkpoint_as_dealt(rows.repartition(3 * shuffle_partitions(latest.sparkSession), "mpan_id")
+                                 .sortWithinPartitions("mpan_id", F.to_date("interval_start_ts"), "interval_start_ts"))
+    # Totals, breaches and both signs start from these rows, a small part of the readings.
+    meter_days = checkpoint_as_dealt(
+        latest.groupBy("mpan_id", F.to_date("interval_start_ts").alias("day"))
+        .agg(F.sum(_exact(F.col("kwh"))).alias("_total"),
+             F.sum(F.when(F.col("_is_estimated"), _exact(F.col("kwh"))).otherwise(0)).alias("_estimated"),
+             F.count_if("_is_estimated").alias("estimated_slots"), F.count_if("_is_late").alias("late_slots")))
     totals = _per_supplier_day(meter_days.select("mpan_id", "day", "_total", "_estimated"), registry)
     accuracy = _share(F.col("_total") - F.col("_estimated"), F.col("_total"))
     breaches = totals.filter(accuracy < target).select(F.col("supplier").alias("_bs"), F.col("day").alias("_bd"),
